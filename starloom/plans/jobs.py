@@ -9,16 +9,18 @@ then read the stored tables, the way checks run after a nightly load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import build_fact, clean_lines, denormalize
 from starloom.operators.fact import attach_key
 from starloom.plans import checks, profile, sales_reports
-from starloom.plans.warehouse import Star, build_star, today_utc
+from starloom.plans.warehouse import Star, build_star, load_warehouse, today_utc
 from starloom.sales import SALES
-from starloom.session import Scratch
-from starloom.sources.tables import read_input
+from starloom.session import Scratch, checkpoint_root
+from starloom.sources import landed_files
+from starloom.sources.tables import ensure_database, read_input
 
 _STARS: dict[tuple, Star] = {}
 
@@ -305,3 +307,49 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 def approx_total_percentiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.approx_total_percentiles_by_region(source_lines(spark, folder))
+
+
+# Landed CSV files -----------------------------------------------------------------
+
+
+def order_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "order_files")
+
+
+def order_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_files.ingest(order_files(spark, folder), SALES.raw_schema)
+
+
+def order_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_files.rejects(order_files(spark, folder), SALES.raw_schema)
+
+
+def file_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_files.delivery_audit(order_files(spark, folder), SALES.raw_schema)
+
+
+def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_files.late_lines(order_files(spark, folder), SALES.raw_schema)
+
+
+# Stored loads ----------------------------------------------------------------------
+
+
+def _fresh_database(spark: SparkSession, label: str) -> str:
+    """A new, empty database under the checkpoint folder for one load."""
+    name = f"starloom_{label}_{uuid.uuid4().hex[:12]}"
+    ensure_database(spark, name, f"{checkpoint_root(spark)}/{name}.db")
+    return name
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load order_lines into the nine tables of a new database; row count per table."""
+    database = _fresh_database(spark, "load")
+    return load_warehouse(spark, order_lines(spark, folder), database=database)
+
+
+def warehouse_load_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same load, fed by the valid lines of each landed file's first copy."""
+    lines = order_file_ingest(spark, folder).drop("file_name", "line_no")
+    database = _fresh_database(spark, "files")
+    return load_warehouse(spark, lines, database=database)
