@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators import build_fact, clean_lines, denormalize
 from starloom.operators.fact import attach_key
 from starloom.plans import checks, profile, sales_reports
-from starloom.plans.warehouse import Star, build_star, load_warehouse, today_utc
+from starloom.operators.dimension import extend_dimension
+from starloom.plans.schema_check import schema_check
+from starloom.plans.warehouse import (
+    Star,
+    build_star,
+    extend_warehouse,
+    load_warehouse,
+    today_utc,
+)
+from starloom.streaming.file_stream import OrderFileStream, landed_lines_stream
 from starloom.sales import SALES
 from starloom.session import Scratch, checkpoint_root
 from starloom.sources import landed_files
@@ -353,3 +362,66 @@ def warehouse_load_from_files(spark: SparkSession, folder: str) -> DataFrame:
     lines = order_file_ingest(spark, folder).drop("file_name", "line_no")
     database = _fresh_database(spark, "files")
     return load_warehouse(spark, lines, database=database)
+
+
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial load from order_lines, then the landed files appended as a new batch."""
+    database = _fresh_database(spark, "incremental")
+    load_warehouse(spark, order_lines(spark, folder), database=database).collect()
+    batch = order_file_ingest(spark, folder).drop("file_name", "line_no")
+    return extend_warehouse(spark, batch, database=database)
+
+
+def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    return schema_check(order_lines(spark, folder), SALES.raw_columns)
+
+
+# Dimension merge ---------------------------------------------------------------
+
+
+def merge_into_dimension(
+    spark: SparkSession,
+    table: str,
+    lines: DataFrame,
+    dimension: str,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Append to a stored dimension the tuples of ``lines`` it lacks; return the table.
+
+    Existing rows keep their keys and dates.  The new rows are materialised
+    before the append, so the write never reads the table it extends, and a
+    second run with the same lines finds nothing to add.
+    """
+    spec = SALES.dimension(dimension)
+    scratch = Scratch(spark, "merge")
+    added = extend_dimension(spark.table(table), lines, spec, run_date or today_utc(), scratch)
+    scratch.materialize(added, "added").write.mode("append").saveAsTable(table)
+    scratch.cleanup()
+    return spark.table(table)
+
+
+def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert today's customer tuples into a stored copy of the prior customer dimension."""
+    database = _fresh_database(spark, "customers")
+    table = f"{database}.dim_customers"
+    read_input(spark, folder, "prior_customers").write.saveAsTable(table)
+    return merge_into_dimension(spark, table, source_lines(spark, folder), "dim_customers")
+
+
+# Streaming ---------------------------------------------------------------------
+
+
+def _run_order_file_stream(spark: SparkSession, folder: str) -> OrderFileStream:
+    target = f"{checkpoint_root(spark)}/starloom-stream-{uuid.uuid4().hex}"
+    stream = OrderFileStream(spark, target)
+    query = stream.start(landed_lines_stream(spark, folder, pattern="order_files.parquet"))
+    query.awaitTermination()
+    return stream
+
+
+def order_file_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_order_file_stream(spark, folder).lines()
+
+
+def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_order_file_stream(spark, folder).daily_totals()

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import StarModel
-from starloom.operators import build_dimension, build_fact, clean_lines, denormalize, number_rows
+from starloom.operators import (
+    build_dimension,
+    build_fact,
+    clean_lines,
+    denormalize,
+    extend_dimension,
+    number_rows,
+)
+from starloom.plans.schema_check import require_schema
 from starloom.sales import SALES
 from starloom.session import Scratch
 from starloom.sources.tables import existing_tables, qualified, save_table
@@ -141,6 +149,7 @@ def load_warehouse(
     """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
+    require_schema(raw, model.raw_columns)
     tables = list(model.table_names)
     if mode == "error":
         found = existing_tables(spark, database, tables)
@@ -173,3 +182,57 @@ def load_warehouse(
         spark.conf.set(conf_key, previous)
         scratch.cleanup()
     return row_counts(spark, database, tables)
+
+
+def extend_warehouse(
+    spark: SparkSession,
+    new_raw: DataFrame,
+    *,
+    database: str | None = None,
+    run_date: dt.date | None = None,
+    model: StarModel = SALES,
+) -> DataFrame:
+    """Append a new batch of raw lines to a stored star.
+
+    New lines get line keys after the largest stored one; tuples that a
+    dimension lacks are added with keys after its largest key; fact and report
+    rows are appended for the new lines only.  Existing rows never change.
+    Every appended frame is computed from materialised scratch data before it
+    is written, so no write reads the table it appends to.
+    """
+    require_schema(new_raw, model.raw_columns)
+    run_date = run_date or today_utc()
+    scratch = Scratch(spark, "extend")
+
+    def table(name: str) -> DataFrame:
+        return spark.table(qualified(database, name))
+
+    def append(df: DataFrame, name: str) -> None:
+        df.write.mode("append").saveAsTable(qualified(database, name))
+
+    try:
+        source = scratch.materialize(clean_lines(new_raw, model.cleaning), "new_source")
+        top = table(model.staging_table).agg(F.max(model.line_key)).first()[0]
+        staging = scratch.materialize(
+            number_rows(
+                source, model.line_key, model.line_order_columns, scratch,
+                start=int(top or 0), split_ties=True,
+            ),
+            "new_staging",
+        )
+        for d in model.dimensions:
+            added = extend_dimension(table(d.name), staging, d, run_date, scratch)
+            append(scratch.materialize(added, f"new_{d.name}"), d.name)
+        dims = {d.name: table(d.name) for d in model.dimensions}
+        order = smallest_first(spark, dims)
+        fact = scratch.materialize(
+            build_fact(staging, dims, model, join_order=order), "new_fact"
+        )
+        report = denormalize(fact, dims, model, join_order=order)
+        append(source, model.source_table)
+        append(staging, model.staging_table)
+        append(fact, model.fact_table)
+        append(report, model.report_table)
+    finally:
+        scratch.cleanup()
+    return row_counts(spark, database, list(model.table_names))
