@@ -4,8 +4,8 @@ One streaming query reads landed lines (file_name, landed_at, line_no, line)
 and hands each micro-batch to ``foreachBatch``, which:
 
 1. keeps only each file_name's first landing: a registry of accepted
-   landings (one row per file) is stored by batch, and a later copy of a file
-   already registered is ignored however late it arrives;
+   landings (one row per file) is stored by batch, and any later copy of a
+   file already registered is ignored however late it arrives;
 2. parses the accepted lines by their header, quarantines invalid ones, and
    cleans the valid ones by the source rules;
 3. appends the cleaned lines and folds their per-day counts and totals into
@@ -112,18 +112,17 @@ class OrderFileStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         model = self.model
+        # A file source delivers a landed file whole, in one micro-batch; the
+        # same row delivered twice in one batch counts once.
+        batch = batch.dropDuplicates(["file_name", "landed_at", "line_no"])
         copies = landed_copies(batch)
         prior = self._read_before(self.landings_dir, "batch_id", batch_id)
         firsts = copies.where(F.col("copy_no") == 1).select("file_name", "landed_at", "header_line")
         if prior is None:
-            new = firsts
             accepted = firsts
         else:
-            known = prior.select("file_name", "landed_at", "header_line")
-            new = firsts.join(known.select("file_name"), "file_name", "left_anti")
-            # More lines of a landing accepted in an earlier batch still count.
-            again = known.join(copies.select("file_name", "landed_at"), ["file_name", "landed_at"])
-            accepted = new.unionByName(again)
+            accepted = firsts.join(prior.select("file_name"), "file_name", "left_anti")
+        new = accepted
 
         parsed = parse_lines(batch, accepted, model.raw_schema)
         valid = parsed.where(F.col("reason").isNull()).select(
