@@ -45,11 +45,19 @@ def _decimal_pattern(scale: int) -> str:
 def landed_copies(files: DataFrame) -> DataFrame:
     """One row per landed copy: file_name, landed_at, header line, copy number.
 
-    copy_no numbers a file's copies 1, 2, ... by landing time; the window runs
-    over this per-copy table, never over the lines.
+    Copies come from a key-only aggregate over all lines (map-side combined);
+    headers from the line-1 rows alone.  copy_no numbers a file's copies 1, 2,
+    ... by landing time; the window runs over this per-copy table, never over
+    the lines.
     """
-    header = F.max(F.when(F.col("line_no") == 1, F.col("line")))
-    per_copy = files.groupBy("file_name", "landed_at").agg(header.alias("header_line"))
+    keys = ["file_name", "landed_at"]
+    copies = files.select(*keys).distinct()
+    headers = (
+        files.where(F.col("line_no") == 1)
+        .groupBy(*keys)
+        .agg(F.max("line").alias("header_line"))
+    )
+    per_copy = copies.join(headers, keys, "left")
     by_landing = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc())
     return per_copy.withColumn("copy_no", F.row_number().over(by_landing).cast("int"))
 
@@ -92,50 +100,53 @@ def parse_lines(files: DataFrame, copies: DataFrame, raw_schema: T.StructType) -
 
     Returns file_name, landed_at, line_no, line, the typed raw columns (NULL
     where invalid) and ``reason`` (NULL for a valid line).
+
+    The CSV split runs once per line, before the join, since it does not
+    depend on the header; the header's column positions are computed once per
+    copy on the small per-copy table, so a line only indexes into its fields.
     """
     names = [f.name for f in raw_schema.fields]
     n = len(names)
     ddl = ", ".join([f"_f{i} STRING" for i in range(n)] + [f"{_MALFORMED} STRING"])
-    data = files.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    header = F.split(F.col("header_line"), ",", -1)
     per_copy = copies.select(
         "file_name",
         "landed_at",
-        F.split(F.col("header_line"), ",", -1).alias("_header"),
-    ).withColumn("_header_ok", header_ok(F.col("_header"), names))
-    joined = data.join(per_copy, ["file_name", "landed_at"], "inner")
-
-    def typed_line(p: Column) -> Column:
-        fields = F.array(*[p[f"_f{i}"] for i in range(n)])
-        typed, checks = [], []
-        for field in raw_schema.fields:
-            pos = F.array_position(F.col("_header"), field.name).cast("int")
-            text = F.when(pos > 0, F.element_at(fields, F.greatest(pos, F.lit(1))))
-            value, valid = _typed(text, field.dataType)
-            typed.append(value.alias(field.name))
-            kind = "date" if isinstance(field.dataType, T.DateType) else "number"
-            if not isinstance(field.dataType, T.StringType):
-                checks.append(F.when(~valid, F.lit(f"bad {kind}: {field.name}")))
-        reason = F.coalesce(
-            F.when(F.col("_header").isNull(), F.lit("missing header")),
-            F.when(~F.col("_header_ok"), F.lit("bad header")),
-            F.when(p[_MALFORMED].isNotNull(), F.lit("wrong field count")),
-            *checks,
+        F.col("header_line").isNull().alias("_no_header"),
+        header_ok(header, names).alias("_header_ok"),
+        *[F.array_position(header, name).cast("int").alias(f"_at{i}") for i, name in enumerate(names)],
+    )
+    data = (
+        files.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        .withColumn("_p", F.from_csv(F.col("line"), ddl, CSV_OPTIONS))
+        .select(
+            "file_name",
+            "landed_at",
+            "line_no",
+            "line",
+            F.array(*[F.col(f"_p._f{i}") for i in range(n)]).alias("_fields"),
+            F.col(f"_p.{_MALFORMED}").isNotNull().alias("_malformed"),
         )
-        return F.struct(*typed, reason.alias("reason"))
+    )
+    joined = data.join(per_copy, ["file_name", "landed_at"], "inner")
 
-    # The lambda binds the parsed struct once, so each operator parses a line
-    # once instead of once per referenced field.
-    once = F.transform(F.array(F.from_csv(F.col("line"), ddl, CSV_OPTIONS)), typed_line)
-    parsed = joined.select(
-        "file_name", "landed_at", "line_no", "line", F.element_at(once, 1).alias("_r")
+    typed, checks = [], []
+    for i, field in enumerate(raw_schema.fields):
+        at = F.col(f"_at{i}")
+        text = F.when(at > 0, F.element_at(F.col("_fields"), F.greatest(at, F.lit(1))))
+        value, valid = _typed(text, field.dataType)
+        typed.append(value.alias(field.name))
+        kind = "date" if isinstance(field.dataType, T.DateType) else "number"
+        if not isinstance(field.dataType, T.StringType):
+            checks.append(F.when(~valid, F.lit(f"bad {kind}: {field.name}")))
+    reason = F.coalesce(
+        F.when(F.col("_no_header"), F.lit("missing header")),
+        F.when(~F.col("_header_ok"), F.lit("bad header")),
+        F.when(F.col("_malformed"), F.lit("wrong field count")),
+        *checks,
     )
-    return parsed.select(
-        "file_name",
-        "landed_at",
-        "line_no",
-        "line",
-        *[F.col(f"_r.{c}").alias(c) for c in names],
-        F.col("_r.reason").alias("reason"),
+    return joined.select(
+        "file_name", "landed_at", "line_no", "line", *typed, reason.alias("reason")
     )
 
 

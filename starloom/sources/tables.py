@@ -15,8 +15,17 @@ from starloom.session import path_exists
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A large table is read in as many splits as it has row groups; only an
+    input with fewer splits than the session has cores (a small file with a
+    single row group) is spread round-robin, so per-line work runs in parallel.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def qualified(database: str | None, table: str) -> str:
