@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import build_fact, clean_lines, denormalize
 from starloom.operators.fact import attach_key
-from starloom.plans import checks, profile, sales_reports
+from starloom.plans import checks, profile, sales_reports, sql_tables
 from starloom.operators.dimension import extend_dimension
 from starloom.plans.schema_check import schema_check
 from starloom.plans.warehouse import (
@@ -29,7 +29,7 @@ from starloom.streaming.file_stream import OrderFileStream, landed_lines_stream
 from starloom.sales import SALES
 from starloom.session import Scratch, checkpoint_root
 from starloom.sources import landed_files
-from starloom.sources.tables import ensure_database, read_input
+from starloom.sources.tables import ensure_database, read_input, save_table
 
 _STARS: dict[tuple, Star] = {}
 
@@ -425,3 +425,50 @@ def order_file_stream_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run_order_file_stream(spark, folder).daily_totals()
+
+
+# The load's steps in SQL over catalog tables -------------------------------------
+
+
+def _star_database(spark: SparkSession, folder: str) -> str:
+    """A database holding the session's star of ``folder``, stored once."""
+    s = star(spark, folder)
+    name = _DATABASES.get(id(s))
+    if name is None:
+        name = f"starloom_sql_{uuid.uuid4().hex[:12]}"
+        sql_tables.register_star(spark, s, name, f"{checkpoint_root(spark)}/{name}.db")
+        _DATABASES[id(s)] = name
+    return name
+
+
+_DATABASES: dict[int, str] = {}
+
+
+def table_ctas(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact created by CREATE TABLE AS SELECT over the stored staging and dimensions."""
+    database = _star_database(spark, folder)
+    return sql_tables.fact_by_ctas(spark, database, f"fact_ctas_{uuid.uuid4().hex[:8]}")
+
+
+def sql_over_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The report selected in SQL from the stored fact and dimensions."""
+    return sql_tables.report_by_sql(spark, _star_database(spark, folder))
+
+
+def join_left_subquery(spark: SparkSession, folder: str) -> DataFrame:
+    """The column check in its SQL form: orders whose date differs through the fact."""
+    return sql_tables.column_check_by_sql(spark, _star_database(spark, folder))
+
+
+def table_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned lines as a managed table and read them back by name."""
+    database = _fresh_database(spark, "save")
+    return save_table(source_lines(spark, folder), "source_sales", database=database)
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the raw lines as a catalog table over their files and scan it by name."""
+    database = _fresh_database(spark, "scan")
+    path = f"{folder.rstrip('/')}/order_lines.parquet"
+    spark.sql(f"CREATE TABLE {database}.order_lines USING parquet LOCATION '{path}'")
+    return spark.table(f"{database}.order_lines")
