@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_000_000
-"""Distinct words that a worker remembers before it starts afresh."""
+WORDS_KEPT = 250_000
+"""Distinct words that a worker remembers before it lets go of those not seen since as many words ago."""
 
 WORDS_A_CALL = 500
 
@@ -37,6 +37,7 @@ class TextEncoder:
         self.separator_ids = self._ids(["\n" if self.keeps_spaces else "|"])[0]
         self.tails = dict(zip(".,", self._ids([".", ","]), strict=True))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -66,12 +67,13 @@ class TextEncoder:
 
     def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words.  A full stop or comma after a letter is a token of its own."""
-        known = self.known
-        if len(known) > WORDS_KEPT:
-            known.clear()
+        if len(self.known) > WORDS_KEPT:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         parts = [(w[:-1], w[-1]) if w[-1:] in self.tails and w[-2:-1].isalpha() else (w, "") for w in words]
-        if new := {w for w, _ in parts if w not in known}:
-            self._learn(sorted(new))
+        if missing := {w for w, _ in parts if w not in known}:
+            known.update((w, older[w]) for w in missing if w in older)
+            self._learn(sorted(w for w in missing if w not in older))
         return [known[w] + self.tails[t] if t else known[w] for w, t in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
