@@ -10,10 +10,13 @@ least 0.8 of all shingles of both, and linked documents form a class.
 Work stays in proportion to the documents, however large a group of copies is:
 
 * equal texts are one document from the start;
-* in a bucket of equal sketches, all documents are compared with one pivot, not
-  with each other;
-* then only documents of a bucket that are still in different classes are
-  compared, so that no link between classes is lost.
+* in a bucket of equal sketches, all documents are compared with one pivot, the
+  least edited one, not with each other;
+* then documents of a bucket that are still in different classes are compared,
+  so that no link between classes is lost, but only where a link is possible:
+  two documents have no more in common than the smaller of their overlaps with
+  the pivot and the smaller of their remaining shingles, without those that no
+  other candidate has.
 """
 
 from __future__ import annotations
@@ -71,6 +74,17 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _smallest(ranks: np.ndarray) -> np.ndarray:
+    """Places of the ``SAMPLED`` smallest ranks, in order of place."""
+    if len(ranks) <= SAMPLED:
+        return np.arange(len(ranks))
+    # Ranks are spread evenly: a few times the wanted share nearly always holds them all.
+    low = np.flatnonzero(ranks <= np.uint64(min(_MASK, 3 * SAMPLED * (_MASK // len(ranks)))))
+    if len(low) < SAMPLED:
+        low = np.arange(len(ranks))
+    return np.sort(low[np.argsort(ranks[low], kind="stable")[:SAMPLED]])
+
+
 def order_sketches(values: np.ndarray) -> np.ndarray:
     """The sketches of a document's shingles: for each hash order, its smallest ones in text order."""
     if not len(values):
@@ -81,7 +95,7 @@ def order_sketches(values: np.ndarray) -> np.ndarray:
         ranks = labelled * seed
         ranks ^= ranks >> np.uint64(32)
         ranks *= np.uint64(0xBF58476D1CE4E5B9)
-        chosen = np.sort(np.argpartition(ranks, SAMPLED)[:SAMPLED]) if len(ranks) > SAMPLED else np.arange(len(ranks))
+        chosen = _smallest(ranks)
         key = np.uint64(k + 1)
         for x in labelled[chosen].tolist():
             key = ((int(key) ^ x) * 0x9E3779B97F4A7C15) & _MASK
@@ -107,6 +121,8 @@ def aligned(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
     places: dict[int, list[int]] = {}
     for i, x in enumerate(a):
         places.setdefault(x, []).append(i)
+    # Places of a frequent element are bits of one integer too, so repetition costs no more.
+    frequent = {x: sum(1 << i for i in at) for x, at in places.items() if len(at) > 16}
     width = 2 * band + 1
     full = (1 << width) - 1
     row, common, low = full, 0, -band
@@ -117,9 +133,12 @@ def aligned(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
             low += 1
         if matches := places.get(x):
             hits = 0
-            for i in matches:
-                if 0 <= i - low < width:
-                    hits |= 1 << (i - low)
+            if x in frequent:
+                hits = (frequent[x] << -low if low < 0 else frequent[x] >> low) & full
+            else:
+                for i in matches:
+                    if 0 <= i - low < width:
+                        hits |= 1 << (i - low)
             if hits:
                 found = row & hits
                 row = ((row + found) | (row - found)) & full
@@ -142,17 +161,45 @@ def _bucket_rows(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id bigint, digest string, size int, keys array<bigint>")
 
 
-def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+def _shareable(words: DataFrame) -> DataFrame:
+    """doc and ``shared``: how many of its shingles occur in another document of ``words`` too."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = shingles(np.asarray(own.values))
+                if len(values):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc)), pa.array(_numbered(values).view(np.int64))], names=["doc", "shingle"])
+
+    found = words.select("doc", "words").mapInArrow(numbered, "doc bigint, shingle bigint")
+    single = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where("n = 1").groupBy("doc").agg(F.count(F.lit(1)).alias("alone"))
+    return words.select("doc", "size").join(single, "doc", "left").select("doc", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, bool]:
+    """How many shingles two sequences have in common in any order, and whether they align well enough."""
+    common = len(np.intersect1d(_numbered(a), _numbered(b), assume_unique=True)) if len(a) and len(b) else 0
+    possible = common > 0 and common >= SIMILARITY * (len(a) + len(b) - common)
+    return common, possible and aligned(a.tolist(), b.tolist()) >= SIMILARITY
+
+
+def _compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their number of common shingles and whether they are similar enough (``linked``).
+
+    Many pairs may share a document, so they are dealt out again by both ids
+    before the costly step.
+    """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[shingles(np.asarray(x.values)).tolist() for x in batch.column(i)] for i in (2, 3)]
-            good = [aligned(x, y) >= SIMILARITY for x, y in zip(*sides, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            sides = [[shingles(np.asarray(x.values)) for x in batch.column(i)] for i in (2, 3)]
+            found = [overlap(x, y) for x, y in zip(*sides, strict=True)]
+            results = [pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *results], names=["a", "b", "common", "linked"])
 
     left, right = (words.select(F.col("doc").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").mapInArrow(align, "a bigint, b bigint")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").repartition("a", "b")
+    return both.mapInArrow(align, "a bigint, b bigint, common int, linked boolean")
 
 
 def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -187,28 +234,35 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     texts = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("keys").alias("keys"))
     texts = scratch.materialize(texts, "texts")
     rows = texts.select("doc", "size", F.explode("keys").alias("key"))
-    pivot = F.min(F.struct(F.xxhash64("doc", "key").alias("rank"), F.col("doc").alias("pivot"), F.col("size").alias("pivot_size")))
-    shared = rows.groupBy("key").agg(pivot.alias("p"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "p.pivot", "p.pivot_size")
-    buckets = scratch.materialize(rows.join(shared, "key"), "buckets")
+    candidates = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key")
+    candidates = scratch.materialize(candidates, "candidates")
 
-    involved = buckets.select("doc").distinct()
     sources = docs.select(F.col("doc_id").cast("bigint").alias("doc"), word_hashes(F.col("text")).alias("words"))
-    words = scratch.materialize(sources.join(involved, "doc", "left_semi").where("words is not null").dropDuplicates(["doc"]), "words")
-
-    near = lambda x, y: F.least(x, y) >= SIMILARITY * F.greatest(x, y)
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    first = buckets.where((F.col("doc") != F.col("pivot")) & near("size", "pivot_size")).select(*pair("doc", "pivot")).distinct()
-    links = scratch.materialize(_verified(first, words), "verified")
+    involved = candidates.select("doc", "size").distinct()
+    words = scratch.materialize(sources.join(involved, "doc").where("words is not null").dropDuplicates(["doc"]), "words")
+    buckets = candidates.join(_shareable(words), "doc").where(F.col("shared") >= SIMILARITY * F.col("size"))
+    buckets = scratch.materialize(buckets, "buckets")
+
+    pivot = F.max(F.struct((F.col("shared") / F.col("size")).alias("rank"), F.col("doc").alias("pivot"))).alias("p")
+    placed = buckets.join(buckets.groupBy("key").agg(pivot).select("key", "p.pivot"), "key")
+    first = placed.where("doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct()
+    first = scratch.materialize(_compared(first, words), "compared")
+    links = first.where("linked").select("a", "b")
     classes = connected(links, scratch)
 
     # Buckets that still hold several classes: compare across the classes.
-    placed = buckets.select("key", "doc", "size").join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+    placed = placed.join(first.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "common"), ["doc", "pivot"], "left")
+    placed = placed.withColumn("common", F.coalesce("common", "size")).withColumn("other", F.greatest(F.col("shared") - F.col("common"), F.lit(0)))
+    placed = placed.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
-    open_rows = scratch.materialize(placed.join(mixed, "key", "left_semi"), "open")
-    other = open_rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc", "size", "class")])
-    across = open_rows.join(other, "key").where((F.col("class") < F.col("other_class")) & near("size", "other_size"))
-    rest = across.select(*pair("doc", "other_doc")).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(scratch.materialize(_verified(rest, words), "verified"))
+    columns = ["doc", "size", "common", "other", "class"]
+    x = scratch.materialize(placed.join(mixed, "key", "left_semi").select("key", *columns), "open")
+    y = x.select("key", *[F.col(c).alias(f"{c}_y") for c in columns])
+    most = F.least("common", "common_y") + F.least("other", "other_y")
+    possible = most >= SIMILARITY * (F.col("size") + F.col("size_y") - most)
+    across = x.join(y, (x["key"] == y["key"]) & (F.col("class") < F.col("class_y")) & possible)
+    rest = across.select(F.least("doc", "doc_y").alias("a"), F.greatest("doc", "doc_y").alias("b")).distinct()
+    links = links.union(scratch.materialize(_compared(rest, words), "compared").where("linked").select("a", "b"))
 
     classes = scratch.materialize(connected(links, scratch), "classes")
     of_text = texts.select("digest", "doc").join(classes, "doc", "left").select("digest", F.coalesce("class", "doc").alias("class_id"))
