@@ -35,11 +35,15 @@ _STARS: dict[tuple, Star] = {}
 
 
 def _input_signature(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file of a table, so that a change in any part shows."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    return (str(status.getPath()), status.getLen(), status.getModificationTime())
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,7 +418,7 @@ def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
 def _run_order_file_stream(spark: SparkSession, folder: str) -> OrderFileStream:
     target = f"{checkpoint_root(spark)}/starloom-stream-{uuid.uuid4().hex}"
     stream = OrderFileStream(spark, target)
-    query = stream.start(landed_lines_stream(spark, folder, pattern="order_files.parquet"))
+    query = stream.start(landed_lines_stream(spark, f"{folder.rstrip('/')}/order_files.parquet"))
     query.awaitTermination()
     return stream
 

@@ -56,16 +56,16 @@ def read_csv_by_header(spark: SparkSession, root: str, *, sep: str = ",") -> Dat
 
     A column whose inferred type differs between layouts is kept as text.
     """
-    parts = [read_csv(spark, folder, sep=sep) for folder in _layout_folders(spark, root)]
-    if not parts:
+    folders = _layout_folders(spark, root)
+    if not folders:
         raise ValueError(f"no CSV layouts under {root}")
+    schemas = [read_csv(spark, folder, sep=sep).schema for folder in folders]
     types: dict[str, set[str]] = {}
-    for p in parts:
-        for f in p.schema.fields:
-            types.setdefault(f.name, set()).add(f.dataType.simpleString())
-    mixed = {name for name, seen in types.items() if len(seen) > 1}
-    aligned = [
-        p.select(*[F.col(c).cast("string").alias(c) if c in mixed else F.col(c) for c in p.columns])
-        for p in parts
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
+    for field in (f for schema in schemas for f in schema.fields):
+        types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    # Text is read as such: a number turned back into text may be spelled in another way.
+    parts = []
+    for folder, schema in zip(folders, schemas, strict=True):
+        kinds = [T.StructField(f.name, T.StringType() if len(types[f.name]) > 1 else f.dataType) for f in schema.fields]
+        parts.append(read_csv(spark, folder, sep=sep, schema=T.StructType(kinds)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -3,11 +3,11 @@
 One streaming query reads landed lines (file_name, landed_at, line_no, line)
 and hands each micro-batch to ``foreachBatch``, which:
 
-1. keeps only each file_name's first landing: a registry of accepted
-   landings (one row per file) is stored by batch, and any later copy of a
-   file already registered is ignored however late it arrives;
-2. parses the accepted lines by their header, quarantines invalid ones, and
-   cleans the valid ones by the source rules;
+1. keeps only one landing of each file_name: the first that is seen is
+   registered, its lines are taken from whatever part or batch brings them, and
+   other copies of the file are ignored however late they arrive;
+2. holds lines back until their file's header has arrived, parses them by it,
+   quarantines invalid ones, and cleans the valid ones by the source rules;
 3. appends the cleaned lines and folds their per-day counts and totals into
    the stored daily totals.
 
@@ -28,7 +28,7 @@ from starloom.model import StarModel
 from starloom.operators.clean import clean_lines
 from starloom.sales import SALES
 from starloom.session import path_exists
-from starloom.sources.landed_files import landed_copies, parse_lines
+from starloom.sources.landed_files import parse_lines
 
 LANDED_LINES_SCHEMA = T.StructType(
     [
@@ -67,6 +67,8 @@ class OrderFileStream:
         self.lines_dir = f"{root}/lines"
         self.rejects_dir = f"{root}/rejects"
         self.landings_dir = f"{root}/landings"
+        self.headers_dir = f"{root}/headers"
+        self.waiting_dir = f"{root}/waiting"
         self.totals_dir = f"{root}/daily_totals"
         self.checkpoint = f"{root}/_stream_checkpoint"
 
@@ -89,6 +91,11 @@ class OrderFileStream:
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects_dir).drop("batch_id")
 
+    def waiting(self) -> DataFrame | None:
+        """Lines whose header hasn't arrived yet; None before the first batch."""
+        ids = _batch_dirs(self.spark, self.waiting_dir, "batch_id")
+        return self.spark.read.parquet(f"{self.waiting_dir}/batch_id={ids[-1]}") if ids else None
+
     def daily_totals(self) -> DataFrame:
         ids = _batch_dirs(self.spark, self.totals_dir, "v")
         schema = "Order_Date date, lines bigint, total decimal(22,2)"
@@ -112,19 +119,23 @@ class OrderFileStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         model = self.model
-        # A file source delivers a landed file whole, in one micro-batch; the
-        # same row delivered twice in one batch counts once.
-        batch = batch.dropDuplicates(["file_name", "landed_at", "line_no"])
-        copies = landed_copies(batch)
-        prior = self._read_before(self.landings_dir, "batch_id", batch_id)
-        firsts = copies.where(F.col("copy_no") == 1).select("file_name", "landed_at", "header_line")
-        if prior is None:
-            accepted = firsts
-        else:
-            accepted = firsts.join(prior.select("file_name"), "file_name", "left_anti")
-        new = accepted
-
-        parsed = parse_lines(batch, accepted, model.raw_schema)
+        landing = ["file_name", "landed_at"]
+        earlier = self._read_before(self.landings_dir, "batch_id", batch_id)
+        seen = batch if earlier is None else batch.join(earlier, "file_name", "left_anti")
+        new = seen.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        new.write.mode("overwrite").parquet(f"{self.landings_dir}/batch_id={batch_id}")
+        lines = batch.join(self._read_before(self.landings_dir, "batch_id", batch_id + 1), landing, "left_semi")
+
+        headers = lines.where("line_no = 1").select(*landing, F.col("line").alias("header_line"))
+        headers.write.mode("overwrite").parquet(f"{self.headers_dir}/batch_id={batch_id}")
+        headers = self._read_before(self.headers_dir, "batch_id", batch_id + 1)
+        held = [i for i in _batch_dirs(self.spark, self.waiting_dir, "batch_id") if i < batch_id]
+        if held:
+            lines = lines.unionByName(self.spark.read.parquet(f"{self.waiting_dir}/batch_id={held[-1]}"))
+        waiting = lines.join(headers, landing, "left_anti").select(*batch.columns)
+        waiting.write.mode("overwrite").parquet(f"{self.waiting_dir}/batch_id={batch_id}")
+
+        parsed = parse_lines(lines, headers, model.raw_schema)
         valid = parsed.where(F.col("reason").isNull()).select(
             *model.raw_columns, "file_name", F.col("line_no").cast("int")
         )
@@ -133,8 +144,6 @@ class OrderFileStream:
         parsed.where(F.col("reason").isNotNull()).select(
             "file_name", F.col("line_no").cast("int"), "line", "reason"
         ).write.mode("overwrite").parquet(f"{self.rejects_dir}/batch_id={batch_id}")
-        new.write.mode("overwrite").parquet(f"{self.landings_dir}/batch_id={batch_id}")
-
         added = self.spark.read.parquet(f"{self.lines_dir}/batch_id={batch_id}")
         self._fold_totals(added, batch_id)
 
@@ -159,22 +168,16 @@ class OrderFileStream:
     # Running -----------------------------------------------------------------
 
     def start(self, source: DataFrame, *, available_now: bool = True) -> StreamingQuery:
-        """Start the stream over a streaming frame of landed lines."""
+        """Start the stream over a streaming frame of landed lines; a line delivered again counts once."""
         writer = (
-            source.writeStream.foreachBatch(self.process_batch)
+            source.dropDuplicates(["file_name", "landed_at", "line_no"])
+            .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
 
-def landed_lines_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Stream the landed-line Parquet files of ``folder`` matching ``pattern``."""
-    return (
-        spark.readStream.schema(LANDED_LINES_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def landed_lines_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the landed lines stored as Parquet at ``path``, a file or a folder of part files at any depth."""
+    return spark.readStream.schema(LANDED_LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 
@@ -65,6 +66,28 @@ def test_stream_restart_without_loss_or_repeats(spark):
     assert bag(restarted.daily_totals().collect()) == bag(totals.collect())
 
 
+def test_stream_of_part_files_with_landings_split_and_headers_last(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    rows = pq.read_table(f"{data_dir('sf0.001')}/order_files.parquet")
+    table = f"{folder}/order_files.parquet"
+    os.mkdir(table)
+    headers = [r["line_no"] == 1 for r in rows.select(["line_no"]).to_pylist()]
+    groups = [[i for i, h in enumerate(headers) if not h and i % 2 == k] for k in (0, 1)] + [[i for i, h in enumerate(headers) if h]]
+    target = f"{tempfile.mkdtemp(prefix='stream-')}/{uuid.uuid4().hex}"
+    for k, group in enumerate(groups):
+        pq.write_table(rows.take(group), f"{table}/part-{k}.parquet")
+        # Each part comes in a run of its own, as after a restart.
+        stream = OrderFileStream(spark, target)
+        stream.start(landed_lines_stream(spark, table)).awaitTermination()
+        assert (stream.lines().count() == 0) == (k < 2)
+    assert stream.waiting().count() == 0
+    expected = clean_lines(
+        jobs.order_file_ingest(spark, data_dir("sf0.001")), SALES.cleaning, passthrough=("file_name", "line_no")
+    )
+    assert bag(stream.lines().collect()) == bag(expected.select(*stream.lines().columns).collect())
+    assert bag(jobs.order_file_stream_load(spark, folder).collect()) == bag(stream.lines().collect())
+
+
 def test_stream_jobs_match_batch_ingest(spark):
     folder = data_dir("sf0.001")
     lines = jobs.order_file_stream_load(spark, folder)
