@@ -22,13 +22,15 @@ Work stays in proportion to the documents, however large a group of copies is:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.text_arrays import text_slices
 from starloom.session import Scratch
 
 SHINGLE = 5
@@ -37,13 +39,19 @@ SKETCHES = 24
 SAMPLED = 6
 """Shingles in a sketch.  Documents of similarity 0.8 share one of 24 sketches with a chance of 0.999."""
 
-_MASK = (1 << 64) - 1
+_RANKS_AT_ONCE = 1 << 20
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words in lower case, without punctuation; null for a null text."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\p{M}]+"), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def text_words(texts: pa.Array) -> list[np.ndarray]:
+    """For each text the hashes of its words in lower case, without punctuation; none for a null text."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{N}\p{M}]+", " ")
+    spaced = pc.utf8_trim(spaced, " ")
+    split = pc.split_pattern(spaced, " ")
+    words = split.flatten().dictionary_encode()
+    hashes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)[words.indices.to_numpy()]
+    ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)).tolist()
+    written = pc.not_equal(spaced, "").to_pylist()
+    return [hashes[a : b if some else a] for a, b, some in zip([0, *ends[:-1]], ends, written, strict=True)] if ends else []
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -74,34 +82,25 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _smallest(ranks: np.ndarray) -> np.ndarray:
-    """Places of the ``SAMPLED`` smallest ranks, in order of place."""
-    if len(ranks) <= SAMPLED:
-        return np.arange(len(ranks))
-    # Ranks are spread evenly: a few times the wanted share nearly always holds them all.
-    low = np.flatnonzero(ranks <= np.uint64(min(_MASK, 3 * SAMPLED * (_MASK // len(ranks)))))
-    if len(low) < SAMPLED:
-        low = np.arange(len(ranks))
-    return np.sort(low[np.argsort(ranks[low], kind="stable")[:SAMPLED]])
-
-
 def order_sketches(values: np.ndarray) -> np.ndarray:
     """The sketches of a document's shingles: for each hash order, its smallest ones in text order."""
     if not len(values):
         return np.zeros(0, np.int64)
-    labelled = _numbered(values)
-    keys = np.empty(SKETCHES, np.uint64)
-    for k, seed in enumerate(_SEEDS):
-        ranks = labelled * seed
+    labelled, found = _numbered(values), []
+    # All orders of a usual text at once, fewer at a time for a very long one.
+    for seeds in np.array_split(np.arange(SKETCHES), min(SKETCHES, 1 + SKETCHES * len(values) // _RANKS_AT_ONCE)):
+        ranks = labelled * _SEEDS[seeds, None]
         ranks ^= ranks >> np.uint64(32)
         ranks *= np.uint64(0xBF58476D1CE4E5B9)
-        chosen = _smallest(ranks)
-        key = np.uint64(k + 1)
-        for x in labelled[chosen].tolist():
-            key = ((int(key) ^ x) * 0x9E3779B97F4A7C15) & _MASK
-            key ^= key >> 31
-        keys[k] = key
-    return keys.view(np.int64)
+        chosen = np.broadcast_to(np.arange(len(values)), ranks.shape)
+        if len(values) > SAMPLED:
+            chosen = np.sort(np.argpartition(ranks, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
+        keys = seeds.astype(np.uint64) + np.uint64(1)
+        for x in labelled[chosen].T:
+            keys = (keys ^ x) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(31)
+        found.append(keys)
+    return np.concatenate(found).view(np.int64)
 
 
 def aligned(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
@@ -151,16 +150,27 @@ def _bucket_rows(docs: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(2)
-            flat, starts = words.flatten().to_numpy(), [0, *accumulate(0 if n is None else n for n in words.value_lengths().to_pylist())]
-            found = [shingles(flat[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            sizes, keys = pa.array([len(x) for x in found], pa.int32()), pa.array([order_sketches(x) for x in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], sizes, keys], names=["doc_id", "digest", "size", "keys"])
+            for a, b in text_slices(batch.column(2)):
+                found = [shingles(x) for x in text_words(batch.column(2)[a:b])]
+                sizes, keys = pa.array([len(x) for x in found], pa.int32()), pa.array([order_sketches(x) for x in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], sizes, keys], names=["doc_id", "digest", "size", "keys"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.md5(F.col("text").cast("binary")).alias("digest"), word_hashes(F.col("text")).alias("words"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.md5(F.col("text").cast("binary")).alias("digest"), "text")
     return rows.mapInArrow(sketch, "doc_id bigint, digest string, size int, keys array<bigint>")
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    """doc, size and the hashes of all words (``words``) for rows of doc, size and text."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(2)):
+                words = pa.array([x.view(np.int64) for x in text_words(batch.column(2)[a:b])], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], words], names=["doc", "size", "words"])
+
+    return texts.select("doc", "size", "text").mapInArrow(split, "doc bigint, size int, words array<bigint>")
+
+
 def _shareable(words: DataFrame) -> DataFrame:
     """doc and ``shared``: how many of its shingles occur in another document of ``words`` too."""
 
@@ -237,9 +247,9 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     candidates = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key")
     candidates = scratch.materialize(candidates, "candidates")
 
-    sources = docs.select(F.col("doc_id").cast("bigint").alias("doc"), word_hashes(F.col("text")).alias("words"))
+    sources = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").where("text is not null")
     involved = candidates.select("doc", "size").distinct()
-    words = scratch.materialize(sources.join(involved, "doc").where("words is not null").dropDuplicates(["doc"]), "words")
+    words = scratch.materialize(_words(sources.join(involved, "doc").dropDuplicates(["doc"])), "words")
     buckets = candidates.join(_shareable(words), "doc").where(F.col("shared") >= SIMILARITY * F.col("size"))
     buckets = scratch.materialize(buckets, "buckets")
 
