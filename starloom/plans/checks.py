@@ -394,3 +394,28 @@ def check_measure_values(star: Star) -> DataFrame:
         .select("r.measure", "r.compared", "r.differing")
         .withColumn("ok", F.col("differing") == 0)
     )
+
+
+def check_report_columns(star: Star) -> DataFrame:
+    """Per dimension attribute: lines whose staging value differs from the one the fact's key reaches.
+
+    The report has no line key, so its values are taken from the dimension rows
+    that the fact points to.  A key without a row differs in every attribute.
+    """
+    model = star.model
+    lines = star.staging.select(model.line_key, *[a for d in model.dimensions for a in d.attributes])
+    lines = lines.join(star.fact.select(model.line_key, *[d.key for d in model.dimensions]), model.line_key)
+    counts = [F.count(F.lit(1)).alias("compared")]
+    for d in model.dimensions:
+        row = F.struct(*[F.col(a).alias(a) for a in d.attributes]).alias(f"_{d.name}")
+        lines = lines.join(star.dims[d.name].select(d.key, row), d.key, "left")
+        for a in d.attributes:
+            reached = F.col(f"_{d.name}")
+            counts.append(F.count_if(reached.isNull() | ~reached[a].eqNullSafe(F.col(a))).alias(a))
+    totals = lines.agg(*counts)
+    rows = [
+        F.struct(F.lit(d.name).alias("dimension"), F.lit(a).alias("attribute"), F.col("compared"), F.col(a).alias("differing"), (F.col(a) == 0).alias("ok"))
+        for d in model.dimensions
+        for a in d.attributes
+    ]
+    return totals.select(F.inline(F.array(*rows)))

@@ -2,8 +2,8 @@
 
 ``folder`` holds the input tables as ``<name>.parquet`` (order_lines,
 order_files, prior_customers).  Jobs over the star build it once per session
-and input (the nine tables are materialised under the checkpoint folder) and
-then read the stored tables, the way checks run after a nightly load.
+and input, stored as nine named tables in a database under the checkpoint
+folder, and then read these tables, the way checks run after a nightly load.
 """
 
 from __future__ import annotations
@@ -15,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import build_fact, clean_lines, denormalize
 from starloom.operators.fact import attach_key
-from starloom.plans import checks, profile, sales_reports, sql_tables
+from starloom.plans import buying_patterns, checks, order_history, profile, sales_reports, sql_tables
 from starloom.operators.dimension import extend_dimension
 from starloom.plans.schema_check import schema_check
 from starloom.plans.warehouse import (
     Star,
-    build_star,
     extend_warehouse,
     load_warehouse,
+    smallest_first,
     today_utc,
 )
 from starloom.streaming.file_stream import OrderFileStream, landed_lines_stream
 from starloom.sales import SALES
 from starloom.session import Scratch, checkpoint_root
 from starloom.sources import landed_files
+from starloom.sources.sales_exports import parse_exports
 from starloom.sources.tables import ensure_database, read_input, save_table
 
 _STARS: dict[tuple, Star] = {}
@@ -59,17 +60,19 @@ def star(
     key = (spark.sparkContext.applicationId, _input_signature(spark, path), run_date)
     base = _STARS.get(key + (False,))
     if base is None:
-        base = build_star(spark, order_lines(spark, folder), Scratch(spark, "star"), run_date=run_date)
+        database = _fresh_database(spark, "sales")
+        load_warehouse(spark, order_lines(spark, folder), database=database, run_date=run_date)
+        base = Star.from_catalog(spark, database)
         _STARS[key + (False,)] = base
     if not null_safe:
         return base
     kept = _STARS.get(key + (True,))
     if kept is None:
-        scratch = Scratch(spark, "star-null-safe")
-        fact = scratch.materialize(
-            build_fact(base.staging, base.dims, SALES, null_safe=True), "fact_sales_null_safe"
-        )
-        kept = Star(SALES, base.source, base.staging, base.dims, fact, denormalize(fact, base.dims, SALES))
+        scratch, order = Scratch(spark, "star-null-safe"), smallest_first(spark, base.dims)
+        fact = build_fact(base.staging, base.dims, SALES, null_safe=True, join_order=order)
+        fact = scratch.materialize(fact, "fact_sales_null_safe")
+        report = scratch.materialize(denormalize(fact, base.dims, SALES, join_order=order), "report_sales_null_safe")
+        kept = Star(SALES, base.source, base.staging, base.dims, fact, report)
         _STARS[key + (True,)] = kept
     return kept
 
@@ -90,24 +93,24 @@ def staging_sales(spark: SparkSession, folder: str) -> DataFrame:
     return star(spark, folder).staging
 
 
-def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dims["dim_orders"]
+def dim_orders(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    return star(spark, folder, run_date=run_date).dims["dim_orders"]
 
 
-def dim_items(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dims["dim_items"]
+def dim_items(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    return star(spark, folder, run_date=run_date).dims["dim_items"]
 
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dims["dim_customers"]
+def dim_customers(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    return star(spark, folder, run_date=run_date).dims["dim_customers"]
 
 
-def dim_address(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dims["dim_address"]
+def dim_address(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    return star(spark, folder, run_date=run_date).dims["dim_address"]
 
 
-def dim_region(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dims["dim_region"]
+def dim_region(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    return star(spark, folder, run_date=run_date).dims["dim_region"]
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +294,10 @@ def check_measure_values(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_measure_values(star(spark, folder))
 
 
+def check_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_report_columns(star(spark, folder))
+
+
 # Reports ------------------------------------------------------------------------
 
 
@@ -322,6 +329,30 @@ def approx_total_percentiles_by_region(spark: SparkSession, folder: str) -> Data
     return sales_reports.approx_total_percentiles_by_region(source_lines(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return buying_patterns.customer_retention(source_lines(spark, folder))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return buying_patterns.items_bought_together(source_lines(spark, folder), Scratch(spark, "baskets"))
+
+
+# The history of orders ------------------------------------------------------------
+
+
+def dim_orders_history(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Store every version of every order as a table and read it back by name."""
+    scratch = Scratch(spark, "history")
+    history = order_history.order_history(read_input(spark, folder, "order_snapshots"), run_date or today_utc(), scratch)
+    stored = save_table(history, "dim_orders_history", database=_fresh_database(spark, "history"))
+    scratch.cleanup()
+    return stored
+
+
+def order_book_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    return order_history.order_book(dim_orders_history(spark, folder), source_lines(spark, folder))
+
+
 # Landed CSV files -----------------------------------------------------------------
 
 
@@ -355,17 +386,41 @@ def _fresh_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load order_lines into the nine tables of a new database; row count per table."""
-    database = _fresh_database(spark, "load")
-    return load_warehouse(spark, order_lines(spark, folder), database=database)
+def warehouse_load(
+    spark: SparkSession, folder: str, *, database: str | None = None, run_date: dt.date | None = None, mode: str = "error"
+) -> DataFrame:
+    """Load order_lines into nine tables, of a new database unless one is named; row count per table."""
+    database = database or _fresh_database(spark, "load")
+    return load_warehouse(spark, order_lines(spark, folder), database=database, run_date=run_date, mode=mode)
 
 
-def warehouse_load_from_files(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_load_from_files(
+    spark: SparkSession, folder: str, *, database: str | None = None, run_date: dt.date | None = None, mode: str = "error"
+) -> DataFrame:
     """The same load, fed by the valid lines of each landed file's first copy."""
     lines = order_file_ingest(spark, folder).drop("file_name", "line_no")
-    database = _fresh_database(spark, "files")
-    return load_warehouse(spark, lines, database=database)
+    database = database or _fresh_database(spark, "files")
+    return load_warehouse(spark, lines, database=database, run_date=run_date, mode=mode)
+
+
+REJECTED_TABLE = "rejected_lines"
+
+
+def load_exports(
+    spark: SparkSession, path: str, *, database: str | None = None, run_date: dt.date | None = None, mode: str = "error"
+) -> DataFrame:
+    """Load the CSV sales exports under ``path`` into the nine tables and return the stored report.
+
+    Lines that can't be used go to the table ``rejected_lines`` with a reason.
+    """
+    database = database or _fresh_database(spark, "exports")
+    scratch = Scratch(spark, "exports")
+    parsed = scratch.materialize(parse_exports(spark, path, SALES.raw_schema), "parsed")
+    lines = parsed.where("reason is null").select(*SALES.raw_columns)
+    load_warehouse(spark, lines, database=database, run_date=run_date, mode=mode)
+    save_table(parsed.where("reason is not null").select("file_name", "line", "reason"), REJECTED_TABLE, database=database, mode=mode)
+    scratch.cleanup()
+    return Star.from_catalog(spark, database).report
 
 
 def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,12 +459,12 @@ def merge_into_dimension(
     return spark.table(table)
 
 
-def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+def customer_dimension_merge(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Upsert today's customer tuples into a stored copy of the prior customer dimension."""
     database = _fresh_database(spark, "customers")
     table = f"{database}.dim_customers"
     read_input(spark, folder, "prior_customers").write.saveAsTable(table)
-    return merge_into_dimension(spark, table, source_lines(spark, folder), "dim_customers")
+    return merge_into_dimension(spark, table, source_lines(spark, folder), "dim_customers", run_date)
 
 
 # Streaming ---------------------------------------------------------------------
@@ -434,34 +489,20 @@ def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 # The load's steps in SQL over catalog tables -------------------------------------
 
 
-def _star_database(spark: SparkSession, folder: str) -> str:
-    """A database holding the session's star of ``folder``, stored once."""
-    s = star(spark, folder)
-    name = _DATABASES.get(id(s))
-    if name is None:
-        name = f"starloom_sql_{uuid.uuid4().hex[:12]}"
-        sql_tables.register_star(spark, s, name, f"{checkpoint_root(spark)}/{name}.db")
-        _DATABASES[id(s)] = name
-    return name
-
-
-_DATABASES: dict[int, str] = {}
-
-
 def table_ctas(spark: SparkSession, folder: str) -> DataFrame:
     """The fact created by CREATE TABLE AS SELECT over the stored staging and dimensions."""
-    database = _star_database(spark, folder)
+    database = star(spark, folder).database
     return sql_tables.fact_by_ctas(spark, database, f"fact_ctas_{uuid.uuid4().hex[:8]}")
 
 
 def sql_over_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The report selected in SQL from the stored fact and dimensions."""
-    return sql_tables.report_by_sql(spark, _star_database(spark, folder))
+    return sql_tables.report_by_sql(spark, star(spark, folder).database)
 
 
 def join_left_subquery(spark: SparkSession, folder: str) -> DataFrame:
     """The column check in its SQL form: orders whose date differs through the fact."""
-    return sql_tables.column_check_by_sql(spark, _star_database(spark, folder))
+    return sql_tables.column_check_by_sql(spark, star(spark, folder).database)
 
 
 def table_save(spark: SparkSession, folder: str) -> DataFrame:

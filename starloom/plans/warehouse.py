@@ -42,6 +42,7 @@ class Star:
     dims: dict[str, DataFrame]
     fact: DataFrame
     report: DataFrame
+    database: str | None = None
 
     def dim(self, name: str) -> DataFrame:
         return self.dims[name]
@@ -72,6 +73,7 @@ class Star:
             {d.name: t(d.name) for d in model.dimensions},
             t(model.fact_table),
             t(model.report_table),
+            database,
         )
 
 

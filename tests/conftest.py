@@ -42,7 +42,7 @@ def spark():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ("order_lines", "order_files", "prior_customers"):
+    for table in ("order_lines", "order_files", "order_snapshots", "prior_customers"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con
 
