@@ -205,6 +205,13 @@ def test_fluent_text_scores_higher_than_shuffled(spark):
     assert min(rows[i].mean_log_likelihood for i in range(2, 102)) > max(rows[i].mean_log_likelihood for i in range(102, 112))
 
 
+def test_training_uses_every_window(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "LEAST_EXAMPLES", 1)
+    docs = table(spark, [" ".join(sentence(i, 200)) for i in range(300)])
+    rows = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs, Scratch(spark, "test"))).collect()
+    assert min(r.mean_log_likelihood for r in rows) > -3
+
+
 def test_pipeline_stages_keep_columns(spark):
     texts = [" ".join(sentence(i, 100)) for i in range(60)]
     docs = table(spark, [*ODD, *texts, texts[0]]).withColumn("lang", F.lit("xx"))
