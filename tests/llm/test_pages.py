@@ -65,3 +65,13 @@ def test_main_text_without_the_template(spark):
     assert texts[0] == texts[1] == ""
     assert all(texts[i + 2] == f"Title {i}\nFirst & {i} line\nSecond bold" for i in range(12))
     assert html_text.extract_text(pages(spark, ["x"]).where("false")).count() == 0
+
+
+def test_every_layout_of_a_host_is_read(spark):
+    def page(i):
+        wrapped = f"<article id='slug-{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}'><p>Text {i}</p></article>"
+        wrapped = f"<main><p>Text {i}</p></main>" if i == 50 else f"<section>{wrapped}</section>" if i == 51 else wrapped
+        return f"<html><body><nav>Home</nav><div>Offer</div>{wrapped}</body></html>"
+
+    found = html_text.extract_text(pages(spark, [page(i) for i in range(60)])).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(60)}
