@@ -75,3 +75,12 @@ def test_every_layout_of_a_host_is_read(spark):
 
     found = html_text.extract_text(pages(spark, [page(i) for i in range(60)])).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(60)}
+
+
+def test_pages_without_articles_lose_only_shared_texts_and_links(spark):
+    def page(i):
+        links = "<p><a href='/'>Other pages</a></p>" if i % 2 else ""
+        return f"<html><body><div><p>First {i}</p><img><p>Second {i}</p>{links}<h2>Part {i}</h2><p>Read more</p></div></body></html>"
+
+    found = html_text.extract_text(pages(spark, [page(i) for i in range(12)])).collect()
+    assert {r.page_id: r.text for r in found if r.page_id} == {i: f"First {i}\nSecond {i}\nPart {i}" for i in range(1, 12)}
