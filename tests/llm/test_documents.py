@@ -9,8 +9,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -195,6 +197,22 @@ def test_segments_decode_to_their_text_in_order_of_score(spark):
         assert len({bytes(w.ids) for w in ways}) == len(ways)
 
 
+def test_segments_of_spaced_texts_equal_brute_force():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    pieces = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+
+    def scores(text):
+        if not text:
+            return [0.0]
+        return [pieces[text[:n]] + rest for n in range(1, len(text) + 1) if text[:n] in pieces for rest in scores(text[n:])]
+
+    texts = ["a b", "a  b", "a   b", "  if x", "a    b  c", "end   ", "    ", "a\u2581 b"]
+    for text, ways in zip(texts, piece_segments.Segmenter(path).segment(pa.array(texts)), strict=True):
+        best = sorted(scores("\u2581" + text.replace(" ", "\u2581")), reverse=True)[:3]
+        assert [score for score, _ in ways] == pytest.approx(best), text
+
+
 def test_fluent_text_scores_higher_than_shuffled(spark):
     draw = random.Random(2)
     fluent = [" ".join(draw.choices(["the", "cat", "sat", "on", "mats"], k=60)) for _ in range(100)]
