@@ -32,6 +32,8 @@ EPOCHS = 12
 RATE = 20.0
 RIGHT_SHARE = 0.995
 """Accepted predictions are right at least this often on the held-back sample."""
+LOWEST_SHARE = 0.001
+"""The least accepted score leaves about so few right predictions behind, however often the model is right."""
 UNKNOWN = "und"
 
 _CHUNK = 1 << 18
@@ -149,6 +151,10 @@ def _calibrated(model: LanguageModel, texts: list[str], wanted: np.ndarray) -> L
     order = np.argsort(-scores)
     good = np.flatnonzero(np.cumsum(right[order]) >= RIGHT_SHARE * (rows + 1))
     least = float(scores[order][good[-1]]) if len(good) and good[-1] + 1 < len(rows) else 0.0
+    if right.any():
+        # Twice the doubt of the lowest right predictions is still accepted, so that texts like them stay.
+        doubt = max(1e-6, 1 - float(np.quantile(scores[right], LOWEST_SHARE)))
+        least = max(least, (1 - doubt) / (1 + doubt))
     return LanguageModel(model.languages, (model.table * scale).astype(np.float32), model.bias * scale, least)
 
 

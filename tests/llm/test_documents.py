@@ -132,6 +132,15 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_languages_left_out_of_training_are_rejected():
+    # Invented languages: each has letters of its own.
+    kinds = {"aa": "abcdeé", "bb": "defghß", "cc": "ijklmn"}
+    texts = {k: [" ".join(sentence(i, 30, letters)) for i in range(300)] for k, letters in kinds.items()}
+    model = language_id.fit(texts["aa"][:200] + texts["bb"][:200], ["aa"] * 200 + ["bb"] * 200)
+    accepted = {k: np.mean(model.predict(pa.array(own[200:]))[1] >= model.least_score) for k, own in texts.items()}
+    assert min(accepted["aa"], accepted["bb"]) > 0.95 and accepted["cc"] < 0.05
+
+
 def test_quality_counts_and_limits(spark):
     good = [" ".join(sentence(i, 100)) for i in range(300)]
     noisy = " ".join(f"{w} # $" for w in sentence(500, 100))
