@@ -246,7 +246,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int, scratch: Scratch
                 found.append((np.full(len(ids), query), ids, scores))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], names=["number", "doc_id", "score"])
 
-    dealt = kept.unionByName(sent).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    dealt = kept.unionByName(sent).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "kind")
     hits = dealt.mapInArrow(search, "number bigint, doc_id bigint, score bigint")
     # At most k rows for each query and shard come together here.
     best = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "doc_id", "score")))
