@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import asc_nulls_first
@@ -29,6 +29,11 @@ _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
+def partition_of(position: Column) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave a position."""
+    return F.shiftright(position, _POSITION_BITS)
+
+
 def number_rows(
     df: DataFrame,
     key: str,
@@ -54,7 +59,7 @@ def number_rows(
     ordered = df.orderBy(*sort).withColumn("_pos", F.monotonically_increasing_id())
     stored = scratch.materialize(ordered.select(*columns, "_pos"), f"{key}-sorted")
 
-    stored = stored.withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
+    stored = stored.withColumn("_part", partition_of(F.col("_pos")))
     counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

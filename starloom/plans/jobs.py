@@ -12,11 +12,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import build_fact, clean_lines, denormalize
 from starloom.operators.fact import attach_key
-from starloom.plans import buying_patterns, checks, order_history, profile, sales_reports, sql_tables
 from starloom.operators.dimension import extend_dimension
+from starloom.operators.set_sketches import shared_members, sketch_sets
+from starloom.operators.table_difference import differences, store_sides
+from starloom.plans import buying_patterns, checks, key_discovery, order_history, profile, sales_reports, same_customers, sql_tables, unusual_days
+from starloom.plans.bucketed_star import bucketed_report
 from starloom.plans.schema_check import schema_check
 from starloom.plans.warehouse import (
     Star,
@@ -26,11 +30,12 @@ from starloom.plans.warehouse import (
     today_utc,
 )
 from starloom.streaming.file_stream import OrderFileStream, landed_lines_stream
+from starloom.streaming.stalled_uploads import StalledUploads, chunk_stream
 from starloom.sales import SALES
-from starloom.session import Scratch, checkpoint_root
+from starloom.session import Scratch, checkpoint_root, path_exists
 from starloom.sources import landed_files
 from starloom.sources.sales_exports import parse_exports
-from starloom.sources.tables import ensure_database, read_input, save_table
+from starloom.sources.tables import ensure_database, read_input, replace_table, save_table, stored_table
 
 _STARS: dict[tuple, Star] = {}
 
@@ -353,6 +358,76 @@ def order_book_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return order_history.order_book(dim_orders_history(spark, folder), source_lines(spark, folder))
 
 
+def merge_order_history(spark: SparkSession, table: str, snapshots: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """Work snapshots into the stored history ``table``, in place, and return it."""
+    scratch = Scratch(spark, "history-merge")
+    merged = order_history.merge_history(stored_table(spark, table), snapshots, run_date or today_utc(), scratch)
+    stored = replace_table(merged, table)
+    scratch.cleanup()
+    return stored
+
+
+def order_history_merge(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Merge all order snapshots into a stored copy of the history of an earlier load."""
+    table = f"{_fresh_database(spark, 'history')}.dim_orders_history"
+    read_input(spark, folder, "prior_orders").write.saveAsTable(table)
+    return merge_order_history(spark, table, read_input(spark, folder, "order_snapshots"), run_date)
+
+
+def order_status_at_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed order lines with their order's version at that time."""
+    scratch = Scratch(spark, "status-at-landing")
+    history = order_history.order_history(read_input(spark, folder, "file_order_snapshots"), today_utc(), scratch)
+    return order_history.status_at_landing(landed_files.landed_order_ids(order_files(spark, folder), SALES.raw_schema), history, scratch)
+
+
+def table_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose current header differs from another system's copy."""
+    columns = ["Order_Id", "Order_Date", "Status"]
+    current = order_history.order_versions(read_input(spark, folder, "order_snapshots")).where("Is_Current").select(*columns)
+    replica = read_input(spark, folder, "replica_orders").select("order_id", "order_date", "status").toDF(*columns)
+    stored = store_sides(current, replica, "Order_Id", Scratch(spark, "difference").path("sides"))
+    return differences(stored).select(
+        "Order_Id", "difference", "left.Order_Date", "left.Status",
+        F.col("right.Order_Date").alias("replica_order_date"), F.col("right.Status").alias("replica_status"),
+    )
+
+
+# Customers and their sets ----------------------------------------------------------
+
+
+def same_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return same_customers.same_customers(read_input(spark, folder, "accounts"), Scratch(spark, "same-customers"))
+
+
+def store_set_sketches(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Store the customers of each month and category as sketches; months already stored under ``path`` stay as they are."""
+    named = lines.dropna(subset=["Month", "Category"])
+    if path_exists(spark, path):
+        named = named.join(spark.read.parquet(path).select("Month").distinct(), "Month", "left_anti")
+    sketch_sets(named, ["Month", "Category"], "Cust_Id").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def sales_set_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers two categories share, from stored sketches."""
+    sketches = store_set_sketches(spark, source_lines(spark, folder), Scratch(spark, "sketches").path("customers"))
+    return shared_members(sketches, "Category").toDF("category_a", "category_b", "customers_either", "customers_both")
+
+
+def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual_days.unusual_days(source_lines(spark, folder))
+
+
+def dimension_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return key_discovery.key_discovery(source_lines(spark, folder), SALES.dimensions, Scratch(spark, "keys"))
+
+
+def bucketed_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The report from a star whose fact and orders are stored in buckets of the order key."""
+    return bucketed_report(spark, star(spark, folder), _fresh_database(spark, "buckets"), "dim_orders")
+
+
 # Landed CSV files -----------------------------------------------------------------
 
 
@@ -417,7 +492,7 @@ def load_exports(
     scratch = Scratch(spark, "exports")
     parsed = scratch.materialize(parse_exports(spark, path, SALES.raw_schema), "parsed")
     lines = parsed.where("reason is null").select(*SALES.raw_columns)
-    load_warehouse(spark, lines, database=database, run_date=run_date, mode=mode)
+    load_warehouse(spark, lines, database=database, run_date=run_date, mode=mode, also_written=(REJECTED_TABLE,))
     save_table(parsed.where("reason is not null").select("file_name", "line", "reason"), REJECTED_TABLE, database=database, mode=mode)
     scratch.cleanup()
     return Star.from_catalog(spark, database).report
@@ -428,7 +503,7 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     database = _fresh_database(spark, "incremental")
     load_warehouse(spark, order_lines(spark, folder), database=database).collect()
     batch = order_file_ingest(spark, folder).drop("file_name", "line_no")
-    return extend_warehouse(spark, batch, database=database)
+    return extend_warehouse(spark, batch, "landed order files", database=database)
 
 
 def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,6 +561,13 @@ def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run_order_file_stream(spark, folder).daily_totals()
 
 
+def stalled_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose upload stalled, from the stream of uploaded chunks."""
+    uploads = StalledUploads(spark, Scratch(spark, "uploads").path("stream"))
+    uploads.start(chunk_stream(spark, f"{folder.rstrip('/')}/upload_chunks.parquet")).awaitTermination()
+    return uploads.reports()
+
+
 # The load's steps in SQL over catalog tables -------------------------------------
 
 

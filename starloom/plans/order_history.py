@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import utc_day
-from starloom.operators.dimension import with_audit_dates
+from starloom.functions import all_equal_null_safe, utc_day
+from starloom.operators.as_of import as_of_join
+from starloom.operators.dimension import AUDIT_COLUMNS, with_audit_dates
 from starloom.operators.keys import number_rows
 from starloom.sales import DIM_ORDERS
 from starloom.session import Scratch
@@ -38,6 +39,61 @@ def order_history(snapshots: DataFrame, run_date: dt.date, scratch: Scratch) ->
     return number_rows(versions, DIM_ORDERS.key, HISTORY_ORDER, scratch)
 
 
+def status_at_landing(lines: DataFrame, history: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each landed line with the version of its order that was in force when the line landed."""
+    versions = history.select("Order_Id", "Purchase_Id", "Status", "Valid_From")
+    return as_of_join(lines, versions, "Order_Id", "landed_at", "Valid_From", scratch)
+
+
+PRIOR_COLUMNS = (*DIM_ORDERS.attributes, "Valid_From", "Valid_To", "Is_Current", *AUDIT_COLUMNS, DIM_ORDERS.key)
+
+
+def merge_history(prior: DataFrame, snapshots: DataFrame, run_date: dt.date, scratch: Scratch) -> DataFrame:
+    """The order history with further snapshots worked in, however late they come.
+
+    ``snapshots`` holds all that have arrived so far; a stored history doesn't
+    tell at which instants an order was exported unchanged.
+    A prior version counts as a snapshot taken when it began, unless there is a
+    real one of that order and instant.  Versions are then formed anew.  One
+    that covers the beginning of prior versions continues the earliest of them:
+    it keeps that row's key, load and creation date, and also its modification
+    date if nothing changed.  Other versions are new and get keys after the
+    largest prior one.  Merging the same snapshots again changes nothing.
+
+    Snapshots and prior rows are shuffled by order once; all windows and
+    groupings below follow that partitioning.
+    """
+    attributes = F.struct(*DIM_ORDERS.attributes)
+    columns = lambda df, at: df.select(*[F.col(a.lower()).alias(a) for a in DIM_ORDERS.attributes], F.col(at).alias("at"))
+    old = F.struct(*PRIOR_COLUMNS)
+    known = prior.select("Order_Id", F.col("Valid_From").alias("at"), F.lit(1).alias("rank"), attributes.alias("header"), old.alias("prior"))
+    seen = columns(snapshots, "exported_at").select("Order_Id", "at", F.lit(0).alias("rank"), attributes.alias("header"))
+    rows = seen.unionByName(known, allowMissingColumns=True).repartition("Order_Id")
+    # One row for each order and instant; a real snapshot's header comes first.
+    instants = rows.groupBy("Order_Id", "at").agg(F.min_by("header", "rank").alias("header"), F.max("prior").alias("prior"))
+
+    in_time = Window.partitionBy("Order_Id").orderBy("at")
+    opens = (~F.lag("header").over(in_time).eqNullSafe(F.col("header"))).cast("int")
+    counted = instants.withColumn("opens", opens).withColumn("version", F.sum("opens").over(in_time))
+    versions = counted.groupBy("Order_Id", "version").agg(
+        F.min("at").alias("Valid_From"),
+        F.min_by("header", "at").alias("header"),
+        F.min_by("prior", F.when(F.col("prior").isNotNull(), F.col("at"))).alias("prior"),
+    )
+    versions = versions.withColumn("Valid_To", F.lead("Valid_From").over(Window.partitionBy("Order_Id").orderBy("Valid_From")))
+    versions = versions.select("header.*", "Valid_From", "Valid_To", F.col("Valid_To").isNull().alias("Is_Current"), "prior")
+    versions = scratch.materialize(versions, "versions")
+
+    facts = PRIOR_COLUMNS[: -len(AUDIT_COLUMNS) - 1]
+    same = all_equal_null_safe([(F.col(c), F.col(f"prior.{c}")) for c in facts])
+    modified = F.when(same, F.col("prior.TGT_MODIFIED_DATE")).otherwise(F.lit(run_date)).alias("TGT_MODIFIED_DATE")
+    kept = versions.where("prior is not null").select(*facts, "prior.LOAD_DATE", "prior.TGT_CREATED_DATE", modified, f"prior.{DIM_ORDERS.key}")
+    top = prior.agg(F.max(DIM_ORDERS.key)).first()[0] or 0
+    new = with_audit_dates(versions.where("prior is null").select(*facts), run_date)
+    new = number_rows(new, DIM_ORDERS.key, HISTORY_ORDER, scratch, start=top)
+    return kept.unionByName(new).select(DIM_ORDERS.key, *facts, *AUDIT_COLUMNS)
+
+
 def order_book(history: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders and their sales by status at the end of every month.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import StarModel
@@ -142,10 +142,12 @@ def load_warehouse(
     fmt: str = "parquet",
     null_safe: bool = False,
     model: StarModel = SALES,
+    also_written: tuple[str, ...] = (),
 ) -> DataFrame:
     """Build and store the nine tables; return (table_name, row_count) per table.
 
-    mode 'error' fails before writing anything if any table exists; mode
+    mode 'error' fails before writing anything if any table exists, or one of
+    ``also_written``, which the caller is going to write besides; mode
     'overwrite' replaces them, and since keys are deterministic a rerun over
     the same input (also after a stop part-way) gives identical tables.
     """
@@ -154,16 +156,11 @@ def load_warehouse(
     require_schema(raw, model.raw_columns)
     tables = list(model.table_names)
     if mode == "error":
-        found = existing_tables(spark, database, tables)
+        found = existing_tables(spark, database, [*tables, *also_written])
         if found:
             raise RuntimeError(f"tables already exist: {found}")
     run_date = run_date or today_utc()
     scratch = Scratch(spark, "load")
-    conf_key = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
-    previous = spark.conf.get(conf_key, "false")
-    if mode == "overwrite":
-        # A stop part-way can leave files of a table never registered; overwrite them.
-        spark.conf.set(conf_key, "true")
     try:
         def save(df: DataFrame, name: str) -> DataFrame:
             return save_table(df, name, database=database, fmt=fmt, mode=mode)
@@ -181,60 +178,93 @@ def load_warehouse(
         )
         save(denormalize(fact, dims, model, join_order=order), model.report_table)
     finally:
-        spark.conf.set(conf_key, previous)
         scratch.cleanup()
     return row_counts(spark, database, tables)
 
 
+BATCHES_TABLE = "loaded_batches"
+_BATCHES = "batch string, table_name string, rows_before bigint, key_before bigint, run_date date, finished boolean"
+
+
+def _batch_marks(
+    spark: SparkSession, database: str | None, batch: str, run_date: dt.date, model: StarModel
+) -> tuple[dict[str, Row], bool]:
+    """How the tables stood before ``batch``, noted on its first attempt, and whether it is finished."""
+    log = qualified(database, BATCHES_TABLE)
+    if spark.catalog.tableExists(log):
+        noted = spark.table(log).where(F.col("batch") == batch).collect()
+        if noted:
+            return {r.table_name: r for r in noted if not r.finished}, any(r.finished for r in noted)
+    keys = {d.name: d.key for d in model.dimensions} | {model.staging_table: model.line_key}
+    marks = []
+    for name in model.table_names:
+        key = F.max(keys[name]) if name in keys else F.lit(None)
+        rows, top = spark.table(qualified(database, name)).agg(F.count(F.lit(1)), key.cast("bigint")).first()
+        marks.append((batch, name, rows, top or 0, run_date, False))
+    # One file, so that either all marks are noted or none.
+    spark.createDataFrame(marks, _BATCHES).coalesce(1).write.mode("append").saveAsTable(log)
+    return _batch_marks(spark, database, batch, run_date, model)
+
+
 def extend_warehouse(
     spark: SparkSession,
     new_raw: DataFrame,
+    batch: str,
     *,
     database: str | None = None,
     run_date: dt.date | None = None,
     model: StarModel = SALES,
 ) -> DataFrame:
-    """Append a new batch of raw lines to a stored star.
+    """Append a batch of raw lines to a stored star, once, however often it is loaded.
 
     New lines get line keys after the largest stored one; tuples that a
     dimension lacks are added with keys after its largest key; fact and report
     rows are appended for the new lines only.  Existing rows never change.
-    Every appended frame is computed from materialised scratch data before it
-    is written, so no write reads the table it appends to.
+
+    ``batch`` names the lines.  Before its first append, the table
+    ``loaded_batches`` notes each table's rows and largest key.  A rerun after a
+    stop works from these marks: it derives the same rows again and appends
+    them to the tables that still stand at their mark.  A finished batch is
+    left alone.  Batches are loaded one after another.
     """
     require_schema(new_raw, model.raw_columns)
-    run_date = run_date or today_utc()
+    marks, finished = _batch_marks(spark, database, batch, run_date or today_utc(), model)
+    if finished:
+        return row_counts(spark, database, list(model.table_names))
+    run_date = marks[model.fact_table].run_date
     scratch = Scratch(spark, "extend")
 
-    def table(name: str) -> DataFrame:
-        return spark.table(qualified(database, name))
-
     def append(df: DataFrame, name: str) -> None:
-        df.write.mode("append").saveAsTable(qualified(database, name))
+        table = qualified(database, name)
+        added, now, before = df.count(), spark.table(table).count(), marks[name].rows_before
+        if now == before:
+            df.write.mode("append").saveAsTable(table)
+        elif now != before + added:
+            raise RuntimeError(f"{table} has {now} rows, but {before} before batch {batch} and {before + added} after it")
 
     try:
         source = scratch.materialize(clean_lines(new_raw, model.cleaning), "new_source")
-        top = table(model.staging_table).agg(F.max(model.line_key)).first()[0]
         staging = scratch.materialize(
             number_rows(
                 source, model.line_key, model.line_order_columns, scratch,
-                start=int(top or 0), split_ties=True,
+                start=marks[model.staging_table].key_before, split_ties=True,
             ),
             "new_staging",
         )
+        dims = {}
         for d in model.dimensions:
-            added = extend_dimension(table(d.name), staging, d, run_date, scratch)
-            append(scratch.materialize(added, f"new_{d.name}"), d.name)
-        dims = {d.name: table(d.name) for d in model.dimensions}
+            before = spark.table(qualified(database, d.name)).where(F.col(d.key) <= marks[d.name].key_before)
+            added = scratch.materialize(extend_dimension(before, staging, d, run_date, scratch), f"new_{d.name}")
+            append(added, d.name)
+            dims[d.name] = spark.table(qualified(database, d.name))
         order = smallest_first(spark, dims)
-        fact = scratch.materialize(
-            build_fact(staging, dims, model, join_order=order), "new_fact"
-        )
-        report = denormalize(fact, dims, model, join_order=order)
-        append(source, model.source_table)
-        append(staging, model.staging_table)
-        append(fact, model.fact_table)
-        append(report, model.report_table)
+        fact = scratch.materialize(build_fact(staging, dims, model, join_order=order), "new_fact")
+        report = scratch.materialize(denormalize(fact, dims, model, join_order=order), "new_report")
+        new = {model.source_table: source, model.staging_table: staging, model.fact_table: fact, model.report_table: report}
+        for name, df in new.items():
+            append(df, name)
+        done = spark.createDataFrame([(batch, None, None, None, run_date, True)], _BATCHES)
+        done.write.mode("append").saveAsTable(qualified(database, BATCHES_TABLE))
     finally:
         scratch.cleanup()
     return row_counts(spark, database, list(model.table_names))

@@ -159,6 +159,14 @@ def ingest(files: DataFrame, raw_schema: T.StructType) -> DataFrame:
     )
 
 
+def landed_order_ids(files: DataFrame, raw_schema: T.StructType) -> DataFrame:
+    """Which order each valid line of a first landing belongs to, and when it landed."""
+    parsed = parse_lines(files, first_landings(files), raw_schema)
+    return parsed.where(F.col("reason").isNull()).select(
+        "file_name", F.col("line_no").cast("int"), F.col("order_id").alias("Order_Id"), "landed_at"
+    )
+
+
 def rejects(files: DataFrame, raw_schema: T.StructType) -> DataFrame:
     """Invalid non-empty data lines of each first landing, text unchanged, with reason."""
     parsed = parse_lines(files, first_landings(files), raw_schema)

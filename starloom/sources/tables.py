@@ -60,17 +60,66 @@ def save_table(
     mode: str = "error",
     partition_by: Iterable[str] = (),
 ) -> DataFrame:
-    """Store ``df`` as a managed table and return a frame reading the stored table."""
-    spark = df.sparkSession
+    """Store ``df`` as a table and return a frame reading the stored table.
+
+    Mode 'overwrite' also replaces files that an unfinished load left behind.
+    """
+    spark, name = df.sparkSession, qualified(database, table)
+    left_over = False
+    if mode == "overwrite":
+        left_over = adopt_left_over_files(df, database, table, fmt)
+    if left_over:
+        df.write.insertInto(name, overwrite=True)
+        return spark.table(name)
     writer = df.write.format(fmt).mode(mode)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
-    name = qualified(database, table)
     writer.saveAsTable(name)
     return spark.table(name)
 
 
+def adopt_left_over_files(df: DataFrame, database: str | None, table: str, fmt: str) -> bool:
+    """Whether ``table`` now stands on files of a load that stopped before it was registered.
+
+    Spark refuses to create a managed table over such files.  The table is
+    declared over their folder instead, so that an overwrite replaces them.
+    """
+    spark, name = df.sparkSession, qualified(database, table)
+    location = table_location(spark, database, table)
+    if not spark.catalog.tableExists(name):
+        if not location or not path_exists(spark, location):
+            return False
+        spark.catalog.createTable(name, path=location, source=fmt, schema=df.schema)
+        return True
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return False
+    if spark.table(name).schema.simpleString() != df.schema.simpleString():
+        raise ValueError(f"{name} stands on a folder of its own and has other columns")
+    return True
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the table ``name`` by ``df``, which may read it; a stop at any point loses nothing.
+
+    The rows are stored as a second table, which then takes the name of the
+    first.  ``stored_table`` finishes a replacement that stopped in between.
+    """
+    spark, new = df.sparkSession, f"{name}__new"
+    spark.sql(f"DROP TABLE IF EXISTS {new}")
+    database, _, table = new.rpartition(".")
+    save_table(df, table, database=database or None, mode="overwrite")
+    spark.sql(f"DROP TABLE {name}")
+    return stored_table(spark, name)
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table ``name``, or the one that was about to replace it when a run stopped."""
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(f"{name}__new"):
+        spark.sql(f"ALTER TABLE {name}__new RENAME TO {name}")
+    return spark.table(name)
+
+
 def create_table_as(
     spark: SparkSession, table: str, query: str, *, database: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import StarModel
 from starloom.operators.clean import clean_lines
 from starloom.sales import SALES
-from starloom.session import path_exists
 from starloom.sources.landed_files import parse_lines
+from starloom.streaming.batches import batch_ids
 
 LANDED_LINES_SCHEMA = T.StructType(
     [
@@ -42,21 +42,6 @@ LANDED_LINES_SCHEMA = T.StructType(
 MONEY_SUM = "decimal(22,2)"
 
 
-def _batch_dirs(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Batch ids with an output folder ``<root>/<prefix>=<id>``."""
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 class OrderFileStream:
     """State and outputs of one continuous load, all under ``target``."""
 
@@ -75,7 +60,7 @@ class OrderFileStream:
     # Stored outputs ----------------------------------------------------------
 
     def _read_before(self, root: str, prefix: str, batch_id: int) -> DataFrame | None:
-        ids = [i for i in _batch_dirs(self.spark, root, prefix) if i < batch_id]
+        ids = [i for i in batch_ids(self.spark, root, prefix) if i < batch_id]
         if not ids:
             return None
         paths = [f"{root}/{prefix}={i}" for i in ids]
@@ -84,7 +69,7 @@ class OrderFileStream:
     def lines(self) -> DataFrame:
         """Cleaned lines loaded so far, with file_name and line_no."""
         cols = list(self.model.source_columns) + ["file_name", "line_no"]
-        if not _batch_dirs(self.spark, self.lines_dir, "batch_id"):
+        if not batch_ids(self.spark, self.lines_dir, "batch_id"):
             return self.spark.createDataFrame([], self._lines_schema()).select(*cols)
         return self.spark.read.parquet(self.lines_dir).select(*cols)
 
@@ -93,11 +78,11 @@ class OrderFileStream:
 
     def waiting(self) -> DataFrame | None:
         """Lines whose header hasn't arrived yet; None before the first batch."""
-        ids = _batch_dirs(self.spark, self.waiting_dir, "batch_id")
+        ids = batch_ids(self.spark, self.waiting_dir, "batch_id")
         return self.spark.read.parquet(f"{self.waiting_dir}/batch_id={ids[-1]}") if ids else None
 
     def daily_totals(self) -> DataFrame:
-        ids = _batch_dirs(self.spark, self.totals_dir, "v")
+        ids = batch_ids(self.spark, self.totals_dir, "v")
         schema = "Order_Date date, lines bigint, total decimal(22,2)"
         if not ids:
             return self.spark.createDataFrame([], schema)
@@ -129,7 +114,7 @@ class OrderFileStream:
         headers = lines.where("line_no = 1").select(*landing, F.col("line").alias("header_line"))
         headers.write.mode("overwrite").parquet(f"{self.headers_dir}/batch_id={batch_id}")
         headers = self._read_before(self.headers_dir, "batch_id", batch_id + 1)
-        held = [i for i in _batch_dirs(self.spark, self.waiting_dir, "batch_id") if i < batch_id]
+        held = [i for i in batch_ids(self.spark, self.waiting_dir, "batch_id") if i < batch_id]
         if held:
             lines = lines.unionByName(self.spark.read.parquet(f"{self.waiting_dir}/batch_id={held[-1]}"))
         waiting = lines.join(headers, landing, "left_anti").select(*batch.columns)
@@ -152,7 +137,7 @@ class OrderFileStream:
             F.count(F.lit(1)).alias("lines"), F.sum("Total").cast(MONEY_SUM).alias("total")
         )
         # Each version holds the totals after its batch; fold into the latest earlier one.
-        ids = [i for i in _batch_dirs(self.spark, self.totals_dir, "v") if i < batch_id]
+        ids = [i for i in batch_ids(self.spark, self.totals_dir, "v") if i < batch_id]
         if ids:
             before = self.spark.read.parquet(f"{self.totals_dir}/v={ids[-1]}")
             fresh = (
