@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from starloom.session import Scratch
 
 
-def items_bought_together(lines: DataFrame, scratch: Scratch) -> DataFrame:
+SLICE_ITEMS = 1000
+"""Items of an order that one task pairs with the others; a larger order is spread over several tasks."""
+
+
+def items_bought_together(lines: DataFrame, scratch: Scratch, *, slice_items: int = SLICE_ITEMS) -> DataFrame:
     """Pairs of items that share an order, with confidence both ways and lift.
 
     Orders are reduced to their distinct items first, so repeated lines and a
-    frequent item's many units cost nothing in the join.
+    frequent item's many units cost nothing in the join.  A large order's items
+    are dealt to slices, each of which meets all of its items.
     """
     baskets = lines.where("Order_Id is not null and Item_Id is not null").select("Order_Id", "Item_Id").distinct()
     baskets = scratch.materialize(baskets, "baskets")
     orders = baskets.select("Order_Id").distinct().count()
-    left, right = (baskets.select("Order_Id", F.col("Item_Id").alias(x)) for x in ("item_a", "item_b"))
-    pairs = left.join(right, "Order_Id").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
+    large = baskets.groupBy("Order_Id").agg(F.ceil(F.count(F.lit(1)) / slice_items).cast("int").alias("slices")).where("slices > 1")
+    sliced = baskets.join(large, "Order_Id", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    left = sliced.select("Order_Id", F.pmod(F.xxhash64("Item_Id"), F.col("slices")).cast("int").alias("slice"), F.col("Item_Id").alias("item_a"))
+    right = sliced.select("Order_Id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("Item_Id").alias("item_b"))
+    pairs = left.join(right, ["Order_Id", "slice"]).where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
     holding = baskets.groupBy("Item_Id").agg(F.count(F.lit(1)).alias("n"))
     for x in ("a", "b"):
         pairs = pairs.join(holding.select(F.col("Item_Id").alias(f"item_{x}"), F.col("n").alias(f"n_{x}")), f"item_{x}")

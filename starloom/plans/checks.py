@@ -17,6 +17,7 @@ from starloom.functions import all_equal_null_safe, any_null
 from starloom.model import StarModel
 from starloom.plans.profile import top_lines
 from starloom.plans.warehouse import Star
+from starloom.session import Scratch
 
 _SIDE = "_source_side"
 
@@ -255,14 +256,58 @@ TEN_CHECKS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
+def _cells(star: Star) -> tuple[DataFrame, DataFrame]:
+    """Lines and control totals by year, state and gender, on the source side and through the fact.
+
+    Both are small, whatever the number of lines.  A fact row whose order or
+    address key has no dimension row counts on neither side of that dimension.
+    """
+    sums = [F.count(F.lit(1)).alias("rows"), *[F.sum(m).cast("decimal(38,2)").alias(m) for m in star.model.control_measures]]
+    source = star.source.groupBy("Year", "State", "Gender").agg(*sums)
+    fact = star.fact
+    for name, column in (("dim_address", "State"), ("dim_orders", "Year")):
+        spec = star.model.dimension(name)
+        fact = fact.join(star.dims[name].select(spec.key, column, F.lit(True).alias(f"_has_{column}")), spec.key, "left")
+    return source, fact.groupBy("Year", "_has_Year", "State", "_has_State").agg(*sums)
+
+
+def _cell_checks(star: Star, scratch: Scratch) -> list[DataFrame]:
+    """Verdicts of the six checks that follow from counts and totals of the cells."""
+    source, target = (scratch.materialize(df, "cells") for df in _cells(star))
+    gender = star.report.groupBy("Gender").agg(F.count(F.lit(1)).alias("rows"))
+    measures = star.model.control_measures
+
+    def per_value(column: str, other: DataFrame) -> DataFrame:
+        both = _tagged(source, other, [column, "rows"]).groupBy(column)
+        side = lambda flag: F.coalesce(F.sum(F.when(F.col(_SIDE) == flag, F.col("rows"))), F.lit(0))
+        return both.agg(side(True).alias("s"), side(False).alias("t"))
+
+    def verdict(name: str, df: DataFrame, failing: Column) -> DataFrame:
+        return df.agg(F.coalesce(failing, F.lit(0)).cast("bigint").alias("failing")).select(F.lit(name).alias("check_name"), "failing")
+
+    differing = F.count_if(F.col("s") != F.col("t"))
+    parts = [verdict("check_count_by_gender", per_value("Gender", gender), differing)]
+    for column in ("Year", "State"):
+        values = per_value(column, target.where(f"_has_{column}"))
+        known = F.when(F.col(column).isNotNull(), F.col("s") - F.col("t"))
+        unequal = (F.coalesce(F.sum(known), F.lit(0)) != 0) | (F.coalesce(F.sum(F.col("s") - F.col("t")), F.lit(0)) != 0)
+        parts += [verdict(f"check_count_by_{column.lower()}", values, differing), verdict(f"check_count_{column.lower()}", values, unequal.cast("int"))]
+    total = lambda m, flag: F.sum(F.when(F.col(_SIDE) == flag, F.col(m)))
+    wrong = [(~total(m, True).eqNullSafe(total(m, False))).cast("int") for m in measures]
+    return [*parts, verdict("check_control_totals", _tagged(source, target, measures), sum(wrong, F.lit(0)))]
+
+
 def reconciliation_report(star: Star) -> DataFrame:
-    """One verdict per check: how many of its rows are not ok."""
-    parts = [
-        fn(star)
-        .agg(F.count_if(~F.col("ok")).alias("failing"))
-        .select(F.lit(name).alias("check_name"), "failing")
-        for name, fn in TEN_CHECKS.items()
-    ]
+    """One verdict per check: how many of its rows are not ok.
+
+    Counts and totals of all checks come from one pass over the source lines
+    and one over the fact; only the checks of single lines and ids read their
+    columns again.
+    """
+    parts = _cell_checks(star, Scratch(star.fact.sparkSession, "report"))
+    for name in ("check_top_records", "check_duplicate_keys", "check_column_values", "check_key_domain"):
+        failing = TEN_CHECKS[name](star).agg(F.count_if(~F.col("ok")).alias("failing"))
+        parts.append(failing.select(F.lit(name).alias("check_name"), "failing"))
     return _union_all(parts).withColumn("ok", F.col("failing") == 0)
 
 

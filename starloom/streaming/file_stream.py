@@ -8,6 +8,8 @@ and hands each micro-batch to ``foreachBatch``, which:
    other copies of the file are ignored however late they arrive;
 2. holds lines back until their file's header has arrived, parses them by it,
    quarantines invalid ones, and cleans the valid ones by the source rules;
+   a line delivered again is known by its landing's stored lines, so the stream
+   itself keeps no state that grows;
 3. appends the cleaned lines and folds their per-day counts and totals into
    the stored daily totals.
 
@@ -54,6 +56,8 @@ class OrderFileStream:
         self.landings_dir = f"{root}/landings"
         self.headers_dir = f"{root}/headers"
         self.waiting_dir = f"{root}/waiting"
+        self.incoming_dir = f"{root}/incoming"
+        self.parsed_dir = f"{root}/parsed"
         self.totals_dir = f"{root}/daily_totals"
         self.checkpoint = f"{root}/_stream_checkpoint"
 
@@ -102,25 +106,46 @@ class OrderFileStream:
 
     # One micro-batch ---------------------------------------------------------
 
+    def _stored(self, root: str, ids: list[int], df: DataFrame | None = None) -> DataFrame:
+        """Write ``df`` as the output of one batch, and read the given batches' outputs."""
+        paths = [f"{root}/batch_id={i}" for i in ids]
+        if df is not None:
+            df.write.mode("overwrite").parquet(paths[0])
+        return self.spark.read.option("basePath", root).parquet(*paths)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        model = self.model
-        landing = ["file_name", "landed_at"]
-        earlier = self._read_before(self.landings_dir, "batch_id", batch_id)
-        seen = batch if earlier is None else batch.join(earlier, "file_name", "left_anti")
+        """Load one micro-batch; the source is read once, into this batch's folder."""
+        model, line = self.model, ["file_name", "line_no"]
+        landing, columns = ["file_name", "landed_at"], batch.columns
+        batch = self._stored(self.incoming_dir, [batch_id], batch.dropDuplicates([*landing, "line_no"])).select(columns)
+        earlier = [i for i in batch_ids(self.spark, self.landings_dir, "batch_id") if i < batch_id]
+        known = self._stored(self.landings_dir, earlier) if earlier else None
+        seen = batch if known is None else batch.join(known, "file_name", "left_anti")
         new = seen.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        new.write.mode("overwrite").parquet(f"{self.landings_dir}/batch_id={batch_id}")
-        lines = batch.join(self._read_before(self.landings_dir, "batch_id", batch_id + 1), landing, "left_semi")
+        new = self._stored(self.landings_dir, [batch_id], new)
+        lines = batch.join(new, landing, "left_semi")
+
+        # Landings that began in an earlier batch: take their lines that aren't loaded yet.
+        begun = known and known.join(batch.select(landing).distinct(), landing, "left_semi")
+        since = begun and begun.agg(F.min("batch_id")).first()[0]
+        if since is not None:
+            more = batch.join(begun, landing, "left_semi")
+            for root in (self.parsed_dir, self.waiting_dir):
+                loaded = [i for i in batch_ids(self.spark, root, "batch_id") if since <= i < batch_id]
+                if loaded:
+                    more = more.join(self._stored(root, loaded).select(line), line, "left_anti")
+            lines = lines.unionByName(more)
 
         headers = lines.where("line_no = 1").select(*landing, F.col("line").alias("header_line"))
         headers.write.mode("overwrite").parquet(f"{self.headers_dir}/batch_id={batch_id}")
         headers = self._read_before(self.headers_dir, "batch_id", batch_id + 1)
         held = [i for i in batch_ids(self.spark, self.waiting_dir, "batch_id") if i < batch_id]
         if held:
-            lines = lines.unionByName(self.spark.read.parquet(f"{self.waiting_dir}/batch_id={held[-1]}"))
-        waiting = lines.join(headers, landing, "left_anti").select(*batch.columns)
+            lines = lines.unionByName(self._stored(self.waiting_dir, held[-1:]).select(columns))
+        waiting = lines.join(headers, landing, "left_anti").select(*columns)
         waiting.write.mode("overwrite").parquet(f"{self.waiting_dir}/batch_id={batch_id}")
 
-        parsed = parse_lines(lines, headers, model.raw_schema)
+        parsed = self._stored(self.parsed_dir, [batch_id], parse_lines(lines, headers, model.raw_schema).drop("landed_at"))
         valid = parsed.where(F.col("reason").isNull()).select(
             *model.raw_columns, "file_name", F.col("line_no").cast("int")
         )
@@ -155,8 +180,7 @@ class OrderFileStream:
     def start(self, source: DataFrame, *, available_now: bool = True) -> StreamingQuery:
         """Start the stream over a streaming frame of landed lines; a line delivered again counts once."""
         writer = (
-            source.dropDuplicates(["file_name", "landed_at", "line_no"])
-            .writeStream.foreachBatch(self.process_batch)
+            source.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer

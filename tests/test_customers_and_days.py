@@ -10,6 +10,7 @@ import unicodedata
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import bag, data_dir
 from starloom.operators.components import components
@@ -124,7 +125,7 @@ def test_only_ranges_that_differ_are_read(spark, capsys):
     assert len(differing_ranges(stored)) == 2
     differences(stored).explain("formatted")
     assert re.search(r"PartitionFilters: \[key_range#\d+ IN \(", capsys.readouterr().out)
-    assert stored.rows().where(stored.rows().key_range.isin(differing_ranges(stored))).count() < 1000
+    assert stored.rows().where(F.col("key_range").isin(differing_ranges(stored))).count() < 1000
     same = store_sides(left, left, "k", Scratch(spark, "test").path("sides"), ranges=100)
     assert differing_ranges(same) == [] and differences(same).collect() == []
 
