@@ -196,7 +196,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language the model accepts, all columns unchanged."""
+    """The rows of ``docs`` whose language the model accepts, all columns unchanged.
+
+    A model that was trained without labels knows no language, so it can't
+    reject any: then all rows stay.
+    """
+    if not model.languages:
+        return docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,7 @@ Work stays in proportion to the documents, however large a group of copies is:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SAMPLED = 6
-"""Shingles in a sketch.  Documents of similarity 0.8 share one of 24 sketches with a chance of 0.999."""
+"""Shingles in a sketch.  Long documents of similarity 0.8 share one of 24 sketches with a chance of 0.999."""
+
+SAMPLED_OF_FEW = 4
+"""Shingles in a sketch of a document with at most ``FEW`` shingles, where a single edit touches many samples."""
+
+FEW = 50
+SPARED = 10
+"""Similar documents of which one has at most so many shingles always share a key."""
 
 _RANKS_AT_ONCE = 1 << 20
 
@@ -82,25 +90,60 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def order_sketches(values: np.ndarray) -> np.ndarray:
-    """The sketches of a document's shingles: for each hash order, its smallest ones in text order."""
-    if not len(values):
-        return np.zeros(0, np.int64)
-    labelled, found = _numbered(values), []
+def _mixed(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    keys = (keys ^ values) * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ keys >> np.uint64(31)
+
+
+def _sampled(labelled: np.ndarray, count: int) -> np.ndarray:
+    """For each hash order one key: of the ``count`` smallest shingles, in text order."""
+    found = []
     # All orders of a usual text at once, fewer at a time for a very long one.
-    for seeds in np.array_split(np.arange(SKETCHES), min(SKETCHES, 1 + SKETCHES * len(values) // _RANKS_AT_ONCE)):
+    for seeds in np.array_split(np.arange(SKETCHES), min(SKETCHES, 1 + SKETCHES * len(labelled) // _RANKS_AT_ONCE)):
         ranks = labelled * _SEEDS[seeds, None]
         ranks ^= ranks >> np.uint64(32)
         ranks *= np.uint64(0xBF58476D1CE4E5B9)
-        chosen = np.broadcast_to(np.arange(len(values)), ranks.shape)
-        if len(values) > SAMPLED:
-            chosen = np.sort(np.argpartition(ranks, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
-        keys = seeds.astype(np.uint64) + np.uint64(1)
+        chosen = np.sort(np.argpartition(ranks, count - 1, axis=1)[:, :count], axis=1)
+        keys = (seeds + SKETCHES * count).astype(np.uint64)
         for x in labelled[chosen].T:
-            keys = (keys ^ x) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(31)
+            keys = _mixed(keys, x)
         found.append(keys)
-    return np.concatenate(found).view(np.int64)
+    return np.concatenate(found)
+
+
+def _spared(values: np.ndarray) -> np.ndarray:
+    """A key for the document without each few shingles that a similar one may lack.
+
+    Two documents of similarity 0.8 have at least four common shingles for each
+    other one.  So no more than a fifth of a document's own are missing in the
+    other, and what is left of both is the same sequence.
+    """
+    size = len(values)
+    kept = [np.delete(values, gone) for n in range(size // 5 + 1) for gone in combinations(range(size), n)]
+    keys = np.array([len(x) for x in kept], np.uint64)
+    for i in range(size):
+        more = np.array([i < len(x) for x in kept])
+        keys[more] = _mixed(keys[more], np.array([x[i] for x in kept if i < len(x)], np.uint64))
+    return keys
+
+
+def order_sketches(values: np.ndarray) -> np.ndarray:
+    """The keys under which a document's shingles meet those of similar documents.
+
+    Short documents get all their near variants, longer ones samples.  The
+    ranges overlap by as much as two similar documents can differ in length.
+    """
+    size, found = len(values), [np.zeros(0, np.uint64)]
+    reach = SPARED * 5 // 4
+    if 0 < size <= reach:
+        found.append(_spared(values))
+    if size > SPARED:
+        labelled = _numbered(values)
+        if size <= FEW:
+            found.append(_sampled(labelled, SAMPLED_OF_FEW))
+        if size > FEW * 4 // 5 - 1:
+            found.append(_sampled(labelled, SAMPLED))
+    return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def aligned(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
@@ -232,24 +275,20 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
             return edges.select("doc", F.col("to").alias("class"))
 
 
-def near_duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """doc_id and class_id (the smallest doc_id of its class) for every document.
-
-    ``docs`` has doc_id and text; other columns are ignored.  Equal texts,
-    empty ones too, are always in one class; a null text is alone.  Texts
-    without words are compared as a whole.  Rows with equal doc_id and
-    different texts may join two classes.
-    """
+def _classified(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """doc_id, digest of the text and class_id for every row of ``docs``."""
     sketched = scratch.materialize(_bucket_rows(docs), "sketches")
-    texts = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("keys").alias("keys"))
-    texts = scratch.materialize(texts, "texts")
+    texts = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("keys").alias("keys"))
+    # Texts have numbers of their own, as ids may repeat.
+    texts = scratch.materialize(texts.withColumn("doc", F.monotonically_increasing_id()), "texts")
     rows = texts.select("doc", "size", F.explode("keys").alias("key"))
     candidates = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key")
     candidates = scratch.materialize(candidates, "candidates")
 
-    sources = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").where("text is not null")
-    involved = candidates.select("doc", "size").distinct()
-    words = scratch.materialize(_words(sources.join(involved, "doc").dropDuplicates(["doc"])), "words")
+    sources = docs.select(F.col("doc_id").cast("bigint"), "text").where("text is not null")
+    involved = texts.select("doc", "size", "digest", "first").join(candidates.select("doc").distinct(), "doc", "left_semi")
+    found = sources.join(involved, F.col("doc_id").eqNullSafe(F.col("first")) & (F.md5(F.col("text").cast("binary")) == F.col("digest")))
+    words = scratch.materialize(_words(found.dropDuplicates(["doc"])), "words")
     buckets = candidates.join(_shareable(words), "doc").where(F.col("shared") >= SIMILARITY * F.col("size"))
     buckets = scratch.materialize(buckets, "buckets")
 
@@ -275,15 +314,47 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     links = links.union(scratch.materialize(_compared(rest, words), "compared").where("linked").select("a", "b"))
 
     classes = scratch.materialize(connected(links, scratch), "classes")
-    of_text = texts.select("digest", "doc").join(classes, "doc", "left").select("digest", F.coalesce("class", "doc").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(of_text, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    of_text = texts.select("digest", "first", "doc").join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+    named = of_text.groupBy("class").agg(F.min("first").alias("class_id"))
+    of_text = of_text.join(named, "class").select("digest", "class_id")
+    return sketched.select("doc_id", "digest").join(of_text, "digest", "left").select("doc_id", "digest", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def near_duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """doc_id and class_id (the smallest doc_id of its class) for every document.
+
+    ``docs`` has doc_id and text; other columns are ignored.  Equal texts,
+    empty ones too, are always in one class; a null text is alone.  Texts
+    without words are compared as a whole.  Rows with equal doc_id and
+    different texts are documents of their own.
+    """
+    return _classified(docs, scratch).drop("digest")
 
 
 def keep_one_of_each(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``docs`` without near duplicates: of each class the document with the smallest id stays."""
-    classes = near_duplicate_classes(docs, scratch)
-    gone = classes.where("doc_id != class_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without near duplicates: one row of each class stays, with the smallest id.
+
+    Rows are told apart by id and text, so a unique text stays even if it
+    shares its id with a copy.  Rows without a text all stay.
+    """
+    row = ["doc_id", "digest"]
+    classes = scratch.materialize(_classified(docs, scratch).where("digest is not null"), "members")
+    # Texts of one class that share its smallest id are told apart by their digest.
+    rows = classes.groupBy("class_id", *row).agg(F.count(F.lit(1)).alias("n"))
+    kept = rows.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *row)).alias("k")).select("k.*")
+    kept = kept.select(F.col("doc_id").alias("k"), F.col("digest").alias("d"))
+    gone = rows.select(*row).join(kept, F.col("doc_id").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left_anti")
+    repeated = rows.where("n > 1").select(*row)
+
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    marked = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("bigint").alias("_id"), F.md5(F.col("text").cast("binary")).alias("_text"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text") == F.col("digest"))
+    left = marked.join(gone, same, "left_anti")
+    if repeated.isEmpty():
+        return left.select("row.*")
+    return left.join(repeated, same, "left_anti").unionByName(
+        left.join(repeated, same, "left_semi").dropDuplicates(["_id", "_text"])
+    ).select("row.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

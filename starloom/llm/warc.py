@@ -6,6 +6,7 @@ pyarrow's file systems reach (local and shared disks, HDFS, S3, GCS).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -27,6 +28,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 CHUNK = 1 << 20
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+"""The profile of a revisit whose payload equals that of the record it refers to."""
 
 
 def _header(value: str | None) -> str:
@@ -34,24 +37,25 @@ def _header(value: str | None) -> str:
     return " ".join((value or "").split("\n")).replace("\r", " ")
 
 
-def make_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record without compression; a revisit has no block."""
+def make_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One record without compression; a revisit has no block.  ``date`` is the time of writing in UTC."""
     block = b"" if refers_to is not None else payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {_header(url)}",
         f"WARC-Payload-Digest: sha256:{digest}",
         f"X-Payload-Length: {len(payload)}",
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>"] if refers_to is not None else []),
+        *([f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"] if refers_to is not None else []),
         f"Content-Length: {len(block)}",
     ]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:
-    """Pages with payload, payload_digest and refers_to (null for the page that keeps the payload).
+    """Pages with payload (a null html counts as empty), payload_digest and refers_to (null for the page that keeps the payload).
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, the smallest
     page_id keeps it.  Only payloads that occur more than once take part in the
@@ -85,12 +89,13 @@ def write_archives(records: DataFrame, uri: str) -> DataFrame:
         store, folder = fs.FileSystem.from_uri(uri)
         store.create_dir(folder)
         name, count = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         with store.open_output_stream(unfinished, compression=None) as out:
             for batch in chain([first], batches):
                 for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     member = zlib.compressobj(3, zlib.DEFLATED, 31)
-                    out.write(member.compress(make_record(*row)) + member.flush())
+                    out.write(member.compress(make_record(*row, date)) + member.flush())
                     count += 1
         store.move(unfinished, f"{folder}/{name}")
         yield pa.RecordBatch.from_pydict({"archive": [f"{uri}/{name}"], "records": pa.array([count], pa.int64())})

@@ -82,6 +82,53 @@ def test_near_duplicates_link_edited_copies_only(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(5), 6, 7, 8, 9, 30, 31}
 
 
+def _by_comparing_all(texts):
+    """Class of each text, from the aligned shingles of every pair."""
+    found = [near_duplicates.shingles(x).tolist() for x in near_duplicates.text_words(pa.array(texts))]
+    group = [*range(len(texts))]
+    find = lambda x: x if group[x] == x else find(group[x])
+    for i, a in enumerate(found):
+        for j in range(i):
+            if texts[i] == texts[j] or (a and found[j] and lcs_similarity(a, found[j]) >= 0.8):
+                x, y = sorted((find(i), find(j)))
+                group[y] = x
+    return [find(i) for i in range(len(texts))]
+
+
+def test_short_texts_lose_no_link(spark):
+    draw, texts = random.Random(8), []
+    for i in range(60):
+        words = sentence(i, draw.randint(1, 17))
+        texts.append(" ".join(words))
+        for _ in range(2):
+            copy = words.copy()
+            at = draw.choice([0, -1, draw.randrange(len(words))])
+            copy[at : at + 1 or None] = draw.choice([[], ["new"], [copy[at], "new"]])
+            texts.append(" ".join(copy))
+    # The same word over and over, so that a text repeats its shingles.
+    texts += ["ab " * n for n in range(5, 20)]
+    docs = table(spark, texts)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, Scratch(spark, "test")).collect()}
+    want = _by_comparing_all(texts)
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_one_row_of_each_group_stays(spark):
+    long = [" ".join(sentence(i, 80)) for i in range(3)]
+    edited = long[0] + " end"
+    # Id 2 has a near copy and a unique text; id 1 comes three times; two rows have no text, one no id.
+    rows = [(1, long[0]), (1, long[0]), (1, long[0]), (2, edited), (2, long[1]), (3, None), (3, None), (None, long[2]), (7, long[2])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, digest string")
+    kept = near_duplicates.keep_one_of_each(docs, Scratch(spark, "test"))
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, long[0]), (2, long[1]), (3, None), (3, None), (7, long[2])])
+
+
+def test_documents_without_labels_all_keep_their_place(spark):
+    docs = table(spark, ["some words", None, "more"]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 3
+
+
 def test_empty_tables(spark):
     none = table(spark, ODD).where("false")
     scratch = Scratch(spark, "test")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 
@@ -33,6 +34,24 @@ def test_archives_round_trip_with_revisits(spark):
         assert rows[i].payload is None if i in (5, 6) else bytes(rows[i].payload) == payload
 
 
+def test_records_have_the_headers_that_every_archive_needs(spark):
+    [name], _ = archive(spark, ["a" * 200, "a" * 200, None])
+    with gzip.open(name.removeprefix("file://")) as file:
+        records = file.read().decode().split("WARC/1.1\r\n")[1:]
+    heads = [dict(line.split(": ", 1) for line in r.split("\r\n\r\n")[0].split("\r\n")) for r in records]
+    assert len(heads) == 3
+    for head in heads:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= head.keys()
+        assert dt.datetime.strptime(head["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+        assert ("WARC-Profile" in head) == ("WARC-Refers-To" in head) == (head["WARC-Type"] == "revisit")
+    assert sum(head["WARC-Type"] == "revisit" for head in heads) == 1
+
+
+def test_no_pages_make_no_archives(spark):
+    none = pages(spark, ["x"]).where("false")
+    assert warc.write_archives(warc.mark_revisits(none), "file:///none").collect() == []
+
+
 def test_reader_passes_over_damage(spark):
     # The archive is corrupted on purpose in the middle of one record.
     texts = [f"page {i} " * 50 for i in range(6)]
