@@ -7,6 +7,8 @@ the same way through ``DataFrameWriter.saveAsTable``.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,61 +64,57 @@ def save_table(
 ) -> DataFrame:
     """Store ``df`` as a table and return a frame reading the stored table.
 
-    Mode 'overwrite' also replaces files that an unfinished load left behind.
+    Mode 'overwrite' also works where an unfinished load left files behind.
     """
     spark, name = df.sparkSession, qualified(database, table)
-    left_over = False
-    if mode == "overwrite":
-        left_over = adopt_left_over_files(df, database, table, fmt)
-    if left_over:
-        df.write.insertInto(name, overwrite=True)
-        return spark.table(name)
     writer = df.write.format(fmt).mode(mode)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
+    if mode == "overwrite" and (folder := own_folder(spark, database, table)):
+        writer = writer.option("path", folder)
     writer.saveAsTable(name)
     return spark.table(name)
 
 
-def adopt_left_over_files(df: DataFrame, database: str | None, table: str, fmt: str) -> bool:
-    """Whether ``table`` now stands on files of a load that stopped before it was registered.
+def own_folder(spark: SparkSession, database: str | None, table: str) -> str | None:
+    """A new folder for a table whose usual one is taken, or None if Spark can use that.
 
-    Spark refuses to create a managed table over such files.  The table is
-    declared over their folder instead, so that an overwrite replaces them.
+    A load that stopped before it registered a table leaves files there, and
+    Spark refuses to create a managed table over them.  They aren't touched:
+    the table gets a folder of its own beside them.
     """
-    spark, name = df.sparkSession, qualified(database, table)
-    location = table_location(spark, database, table)
-    if not spark.catalog.tableExists(name):
-        if not location or not path_exists(spark, location):
-            return False
-        spark.catalog.createTable(name, path=location, source=fmt, schema=df.schema)
-        return True
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        return False
-    if spark.table(name).schema.simpleString() != df.schema.simpleString():
-        raise ValueError(f"{name} stands on a folder of its own and has other columns")
-    return True
+    name, location = qualified(database, table), table_location(spark, database, table)
+    if spark.catalog.tableExists(name):
+        taken = spark.catalog.getTable(name).tableType == "EXTERNAL"
+    else:
+        taken = bool(location) and path_exists(spark, location)
+    return f"{location}-{uuid.uuid4().hex}" if taken else None
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the table ``name`` by ``df``, which may read it; a stop at any point loses nothing.
+    """Let ``df``, which may read the table ``name``, take its place; the table before it is kept.
 
-    The rows are stored as a second table, which then takes the name of the
-    first.  ``stored_table`` finishes a replacement that stopped in between.
+    The rows are stored under a new name first.  Then the old table is renamed
+    to ``<name>__before_<time>``, and the new one takes its name.  Nothing is
+    deleted, and a stop at any point loses nothing: see ``stored_table``.
     """
-    spark, new = df.sparkSession, f"{name}__new"
-    spark.sql(f"DROP TABLE IF EXISTS {new}")
-    database, _, table = new.rpartition(".")
-    save_table(df, table, database=database or None, mode="overwrite")
-    spark.sql(f"DROP TABLE {name}")
-    return stored_table(spark, name)
+    spark, run = df.sparkSession, f"{time.time_ns():020d}"
+    database, _, table = name.rpartition(".")
+    save_table(df, f"{table}__new_{run}", database=database or None)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__before_{run}")
+    spark.sql(f"ALTER TABLE {name}__new_{run} RENAME TO {name}")
+    return spark.table(name)
 
 
 def stored_table(spark: SparkSession, name: str) -> DataFrame:
-    """The table ``name``, or the one that was about to replace it when a run stopped."""
-    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(f"{name}__new"):
-        spark.sql(f"ALTER TABLE {name}__new RENAME TO {name}")
+    """The table ``name``; if a run stopped while replacing it, the one it had before takes its name again."""
+    if not spark.catalog.tableExists(name):
+        database, _, table = name.rpartition(".")
+        before = f"{table}__before_".lower()
+        kept = sorted(t.name for t in spark.catalog.listTables(database or None) if t.name.lower().startswith(before))
+        if kept:
+            spark.sql(f"ALTER TABLE {qualified(database or None, kept[-1])} RENAME TO {name}")
     return spark.table(name)
 
 

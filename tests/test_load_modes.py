@@ -61,6 +61,8 @@ def test_overwrite_replaces_files_left_by_a_stopped_load(spark):
     for _ in range(2):
         load_warehouse(spark, raw, database=db, run_date=RUN, mode="overwrite")
         assert _contents(spark, db) == _contents(spark, clean)
+    # The files that were there aren't the load's to delete.
+    assert spark.read.parquet(table_location(spark, db, "dim_items")).count() == 3
 
 
 def test_export_load_overwrites_left_over_rejected_lines_and_checks_them_first(spark):

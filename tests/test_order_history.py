@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 import uuid
 
 import pytest
@@ -97,8 +98,8 @@ def test_merged_history_keeps_keys_and_a_second_merge_changes_nothing(spark, fol
     read_input(spark, path, "prior_orders").write.saveAsTable(table)
     assert bag(jobs.merge_order_history(spark, table, files, RUN).collect()) == bag(want)
     assert bag(jobs.merge_order_history(spark, table, files.orderBy("status"), dt.date(2025, 1, 1)).collect()) == bag(want)
-    # A stop between dropping the old table and naming the new one.
-    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__new")
+    # A stop after the old table was renamed and before the new one took its name.
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__before_{time.time_ns():020d}")
     assert bag(stored_table(spark, table).collect()) == bag(want)
 
 
