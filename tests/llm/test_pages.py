@@ -103,3 +103,26 @@ def test_pages_without_articles_lose_only_shared_texts_and_links(spark):
 
     found = html_text.extract_text(pages(spark, [page(i) for i in range(12)])).collect()
     assert {r.page_id: r.text for r in found if r.page_id} == {i: f"First {i}\nSecond {i}\nPart {i}" for i in range(1, 12)}
+
+
+def test_names_on_outer_parts_remove_no_main_text(spark):
+    inner = "<nav>Home</nav>{}<section class='comments'><article class='comment'><p>A reader's long remark about everything</p></article></section>"
+    bodies = [
+        "<body class='post has-sidebar'>" + inner.format("<article><header><h1>Title</h1></header><p>Text</p></article>"),
+        "<body>" + inner.format("<article class='post comments-open'><h1>Title</h1><p>Text<button>Buy</button></p></article>"),
+        "<body><div class='with-sidebar'>" + inner.format("<article><h1>Title</h1><p>Text</p><div class='share'>Share</div></article>") + "</div>",
+        "<body class='has-sidebar'>" + inner.format("<div><h1>Title</h1><p>Text</p></div>"),
+    ]
+    assert [html_text.main_text(f"<html>{b}</body></html>") for b in bodies] == ["Title\nText"] * 4
+    assert html_text.main_text("<body><div class='sidebar'>Only this</div>") == "Only this"
+
+
+def test_repeated_pages_keep_their_text_and_the_wrapper_tells_the_template(spark):
+    same = "<html><body><div><p>One page</p><p>three times</p></div></body></html>"
+    found = html_text.extract_text(pages(spark, [same] * 3)).collect()
+    assert {r.text for r in found} == {"One page\nthree times"}
+    different = [f"<html><body><div><p>Text {i}</p><h2>Part</h2><p>All rights reserved</p></div></body></html>" for i in range(5)]
+    template = html_text.template_texts(different)
+    assert template == {("/page/html/body/div/h2", "Part"), ("/page/html/body/div/p", "All rights reserved")}
+    assert html_text.main_text(different[0], template) == "Text 0"
+    assert html_text.main_text(different[0]) == "Text 0\nPart\nAll rights reserved"
