@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from starloom.llm.sorted_runs import sorted_runs
 from starloom.session import Scratch
 
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 1_000_000
+"""Bounds a shard's index and the summaries of its blocks, which a worker holds."""
+
 BLOCK_DOCUMENTS = 32
 SKETCH_WIDTH = 16
 """Dimensions in which documents are compared when a posting list is clustered."""
@@ -101,16 +103,16 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, terms: pa.Array, counts: np.ndarray, corrections: np.ndarray):
         flat, self.starts = _flat_terms(terms)
-        self.ids, self.term = ids, flat.indices.to_numpy()
+        self.ids, self.term = ids, flat.indices.to_numpy().astype(np.int32, copy=False)
         self.number = {t: i for i, t in enumerate(flat.dictionary.to_pylist())}
-        self.doc = np.repeat(np.arange(len(ids)), np.diff(self.starts))
+        self.doc = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(self.starts))
         counts = counts.astype(np.int64)
-        # How much each term counts in its document, before the term's weight.
-        self.value = 1_000_000_000 * counts // (1000 * counts + 8 * corrections[self.doc])
+        # How much each term counts in its document, before the term's weight: at most a million.
+        self.value = (1_000_000_000 * counts // (1000 * counts + 8 * corrections[self.doc])).astype(np.int32)
         by_term = np.argsort(self.term, kind="stable")
         self.postings = self.doc[by_term]
         self.lists = np.searchsorted(self.term[by_term], np.arange(len(self.number) + 1))
-        self.largest = np.maximum.reduceat(self.value[by_term], self.lists[:-1]) if len(by_term) else np.zeros(0, np.int64)
+        self.largest = np.maximum.reduceat(self.value[by_term], self.lists[:-1]).astype(np.int64) if len(by_term) else np.zeros(0, np.int64)
         turn = np.random.default_rng(0).standard_normal((len(self.number), SKETCH_WIDTH)).astype(np.float32)
         self.sketch = np.zeros((len(ids), SKETCH_WIDTH), np.float32)
         for a in range(0, len(self.term), 1_000_000):
@@ -149,7 +151,7 @@ class Shard:
             first = np.flatnonzero(np.diff(key, prepend=-1))
             top = np.maximum.reduceat(self.value[places][order], first)
             owner, coordinate = np.divmod(key[first], len(self.number))
-            self.blocks[term] = docs, np.cumsum(sizes), coordinate, top, np.searchsorted(owner, np.arange(len(found)))
+            self.blocks[term] = docs, np.cumsum(sizes), coordinate.astype(np.int32), top, np.searchsorted(owner, np.arange(len(found)))
         return self.blocks[term]
 
     def best(self, terms: list[str], counts: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
