@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from conftest import data_dir
 from starloom.llm import (
     language_id,
     near_duplicates,
@@ -242,8 +243,8 @@ def test_token_files_round_trip(spark):
 def test_segments_decode_to_their_text_in_order_of_score(spark):
     docs = table(spark, [*ODD, "two words", "a\tb  c\n"])
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
-    found = {}
-    for r in piece_segments.decode(piece_segments.encode_best(docs, model), model).orderBy("doc_id", "rank").collect():
+    scores, found = piece_segments.fit_scores(docs, model, Scratch(spark, "test")), {}
+    for r in piece_segments.decode(piece_segments.encode_best(docs, model, scores), model).orderBy("doc_id", "rank").collect():
         found.setdefault(r.doc_id, []).append(r)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert set(found) == set(texts)
@@ -256,19 +257,36 @@ def test_segments_decode_to_their_text_in_order_of_score(spark):
 def test_segments_of_spaced_texts_equal_brute_force():
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
-    pieces = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    given = piece_segments.first_scores(path)
+    pieces = {model.id_to_piece(i): np.frombuffer(given)[i] for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
 
     def scores(text):
         if not text:
             return [0.0]
         return [pieces[text[:n]] + rest for n in range(1, len(text) + 1) if text[:n] in pieces for rest in scores(text[n:])]
 
-    texts = ["a b", "a  b", "a   b", "  if x", "a    b  c", "end   ", "    ", "a\u2581 b"]
-    for text, ways in zip(texts, piece_segments.Segmenter(path).segment(pa.array(texts)), strict=True):
+    texts = ["a b", "a  b", "a   b", "  if x", "a    b  c", "end   ", "    ", "a\u2581 b", "don't", "x.com, 12.5"]
+    for text, ways in zip(texts, piece_segments.Segmenter(path, given).segment(pa.array(texts)), strict=True):
         best = sorted(scores("\u2581" + text.replace(" ", "\u2581")), reverse=True)[:3]
         assert [score for score, _ in ways] == pytest.approx(best), text
 
 
+def test_learned_scores_need_no_more_pieces_than_merging(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    scores = piece_segments.fit_scores(docs, path, Scratch(spark, "test"))
+    found = piece_segments.encode_best(docs, path, scores, 1).agg(F.sum(F.octet_length("ids")) / 4).first()[0]
+    merged = SentencePieceProcessor(model_file=path).encode([r.text or "" for r in docs.collect()])
+    assert found <= sum(map(len, merged))
+
+
+def test_segments_of_an_empty_table(spark):
+    docs, path = table(spark, []), os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    scores = piece_segments.fit_scores(docs, path, Scratch(spark, "test"))
+    assert scores == piece_segments.first_scores(path)
+    assert piece_segments.encode_best(docs, path, scores).count() == 0
+
+
 def test_fluent_text_scores_higher_than_shuffled(spark):
     draw = random.Random(2)
     fluent = [" ".join(draw.choices(["the", "cat", "sat", "on", "mats"], k=60)) for _ in range(100)]
