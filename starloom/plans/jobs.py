@@ -19,7 +19,7 @@ from starloom.operators.fact import attach_key
 from starloom.operators.dimension import extend_dimension
 from starloom.operators.set_sketches import shared_members, sketch_sets
 from starloom.operators.table_difference import differences, store_sides
-from starloom.plans import buying_patterns, checks, key_discovery, order_history, profile, sales_reports, same_customers, sql_tables, unusual_days
+from starloom.plans import buying_patterns, checks, demand, key_discovery, order_history, profile, sales_reports, same_customers, sql_tables, unusual_days
 from starloom.plans.bucketed_star import bucketed_report
 from starloom.plans.schema_check import schema_check
 from starloom.plans.warehouse import (
@@ -419,6 +419,11 @@ def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
     return unusual_days.unusual_days(source_lines(spark, folder))
 
 
+def demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Units of each item in each of the four weeks after ``cutoff``, forecast and as they came."""
+    return demand.demand_forecast(source_lines(spark, folder), Scratch(spark, "demand"), cutoff)
+
+
 def dimension_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return key_discovery.key_discovery(source_lines(spark, folder), SALES.dimensions, Scratch(spark, "keys"))
 
