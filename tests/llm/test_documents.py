@@ -297,11 +297,37 @@ def test_fluent_text_scores_higher_than_shuffled(spark):
     assert min(rows[i].mean_log_likelihood for i in range(2, 102)) > max(rows[i].mean_log_likelihood for i in range(102, 112))
 
 
-def test_training_uses_every_window(spark, monkeypatch):
-    monkeypatch.setattr(pseudo_likelihood, "LEAST_EXAMPLES", 1)
-    docs = table(spark, [" ".join(sentence(i, 200)) for i in range(300)])
+def test_shuffled_words_score_lower(spark, monkeypatch):
+    # Several shards, so that their weights are averaged in two steps.
+    monkeypatch.setattr(pseudo_likelihood, "EXAMPLES_A_SHARD", 20_000)
+    monkeypatch.setattr(pseudo_likelihood, "AVERAGED_AT_ONCE", 2)
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("text")
+    network = pseudo_likelihood.train(docs, Scratch(spark, "test"))
+    draw = random.Random(3)
+    texts = [r.text for r in docs.collect() if r.text and len(r.text.split()) > 200]
+    both = table(spark, [*texts, *(" ".join(draw.sample(t.split(), len(t.split()))) for t in texts)])
+    means = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score(both, network).collect()}
+    lower = sum(means[i + len(texts)] < means[i] for i in range(len(texts)))
+    assert lower >= 0.9 * len(texts)
+
+
+def test_windows_hold_the_neighbours_within_a_text():
+    words = {b"the": 300, b"cat": 301}
+    rows, starts = pseudo_likelihood.windows(pa.array(["the cat, x", None, " ", "cat"]), words)
+    comma, x = ord(",") + 1, ord("x") + 1
+    assert starts.tolist() == [0, 4, 4, 4, 5]
+    assert rows.tolist() == [
+        [0, 0, 0, 300, 301, comma, x], [0, 0, 300, 301, comma, x, 0], [0, 300, 301, comma, x, 0, 0], [300, 301, comma, x, 0, 0, 0], [0, 0, 0, 301, 0, 0, 0],
+    ]
+
+
+def test_scores_of_odd_and_no_texts(spark):
+    none = table(spark, [])
+    assert pseudo_likelihood.score(none, pseudo_likelihood.train(none, Scratch(spark, "test"))).count() == 0
+    docs = table(spark, ODD)
     rows = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs, Scratch(spark, "test"))).collect()
-    assert min(r.mean_log_likelihood for r in rows) > -3
+    assert len(rows) == len(ODD)
+    assert all((r.n_tokens > 0) == bool((ODD[r.doc_id] or "").strip()) == (r.mean_log_likelihood is not None) for r in rows)
 
 
 def test_pipeline_stages_keep_columns(spark):
