@@ -141,6 +141,19 @@ def test_empty_tables(spark):
     assert packing.packed_pieces(none).count() == 0
 
 
+def test_search_in_small_blocks_stores_each_query_once(spark, monkeypatch):
+    docs = table(spark, [" ".join(sentence(i % 30, 20 + i % 7, "abc")) for i in range(120)])
+    queries = docs.where("doc_id % 10 = 0")
+    whole = top_documents.search(docs, queries, Scratch(spark, "test"), k=5).collect()
+    monkeypatch.setattr(top_documents, "DOCUMENTS_A_SHARD", 7)
+    monkeypatch.setattr(top_documents, "TERMS_A_BLOCK", 60)
+    monkeypatch.setattr(top_documents, "QUERIES_AT_ONCE", 2)
+    scratch = Scratch(spark, "test")
+    assert sorted(top_documents.search(docs, queries, scratch, k=5).collect()) == sorted(whole)
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch.root}/*-weighted")
+    assert stored.count() == 12
+
+
 def test_search_equals_brute_force(spark):
     texts = [*ODD, *(" ".join(sentence(i % 40, 30 + i, "abc")) for i in range(200))]
     docs = table(spark, texts)
