@@ -54,7 +54,8 @@ def close_pairs(rows: DataFrame, key: str, text: str, group: str) -> DataFrame:
         for i, (at, size) in enumerate(_segments(F.col("t"), F.col("size"))) for d in shifts
     ]
     probes = probes.select(F.col("k").alias("b"), F.col("t").alias("right"), "g", "n", "size", F.explode(F.array_distinct(F.array_compact(F.array(*looks)))).alias("p"))
-    found = index.join(probes, ["g", "size", "p"]).where((F.col("size") < F.col("n")) | (F.col("a") < F.col("b")))
+    # Each row became many, which Spark's size estimate doesn't know: without the hint it may broadcast them.
+    found = index.join(probes.hint("merge"), ["g", "size", "p"]).where((F.col("size") < F.col("n")) | (F.col("a") < F.col("b")))
     return found.where(F.levenshtein("left", "right", EDITS) >= 0).select("a", "b").distinct()
 
 

@@ -16,7 +16,7 @@ from conftest import bag, data_dir
 from starloom.operators.components import components
 from starloom.operators.table_difference import differences, differing_ranges, store_sides
 from starloom.plans import jobs
-from starloom.plans.same_customers import same_customers
+from starloom.plans.same_customers import close_pairs, same_customers
 from starloom.plans.unusual_days import unusual_days
 from starloom.session import Scratch
 from starloom.sources.tables import read_input
@@ -93,6 +93,14 @@ def test_short_and_shifted_names_lose_no_link(spark):
     assert same_customers(df.limit(0), Scratch(spark, "test")).collect() == []
 
 
+def test_pieces_of_names_are_never_broadcast(spark):
+    path = Scratch(spark, "test").path("names")
+    spark.createDataFrame([(1, "Anna Bell", "1"), (2, "Anna Ball", "1")], "k bigint, t string, g string").write.parquet(path)
+    pairs = close_pairs(spark.read.parquet(path), "k", "t", "g")
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     chain = [(i, i + 1) for i in range(1000, 1060)]
     star = [(5000, i) for i in range(5001, 5300)]
