@@ -15,6 +15,13 @@ from starloom.sales import DIM_ORDERS
 from starloom.session import Scratch
 
 HISTORY_ORDER = ("Order_Date", "Order_Id", "Valid_From")
+ROWS_A_TASK = 200_000
+"""Snapshots that a task sorts at most, but for the chance of the hash; several sorts hold them at once."""
+
+
+def by_order(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows dealt by Order_Id over so many tasks that the share of each stays the same size."""
+    return rows.repartition(max(1, -(-count // ROWS_A_TASK)), "Order_Id")
 
 
 def order_versions(snapshots: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def merge_history(prior: DataFrame, snapshots: DataFrame, run_date: dt.date, scr
     old = F.struct(*PRIOR_COLUMNS)
     known = prior.select("Order_Id", F.col("Valid_From").alias("at"), F.lit(1).alias("rank"), attributes.alias("header"), old.alias("prior"))
     seen = columns(snapshots, "exported_at").select("Order_Id", "at", F.lit(0).alias("rank"), attributes.alias("header"))
-    rows = seen.unionByName(known, allowMissingColumns=True).repartition("Order_Id")
+    rows = by_order(seen.unionByName(known, allowMissingColumns=True), snapshots.count() + prior.count())
     # One row for each order and instant; a real snapshot's header comes first.
     instants = rows.groupBy("Order_Id", "at").agg(F.min_by("header", "rank").alias("header"), F.max("prior").alias("prior"))
 

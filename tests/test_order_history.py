@@ -11,7 +11,7 @@ import pytest
 
 from conftest import bag, data_dir
 from starloom.operators.as_of import as_of_join
-from starloom.plans import jobs
+from starloom.plans import jobs, order_history
 from starloom.session import Scratch, checkpoint_root
 from starloom.sources.tables import ensure_database, read_input, stored_table
 
@@ -114,3 +114,9 @@ def test_snapshots_that_arrive_in_any_order_give_the_full_history(spark):
         merged = jobs.merge_order_history(spark, table, snapshots.where(f"pmod(hash(*), 3) in ({arrived})"), RUN)
     columns = full.drop("Purchase_Id").columns
     assert bag(merged.select(columns).collect()) == bag(full.select(columns).collect())
+
+
+def test_more_snapshots_take_more_tasks(spark):
+    rows = spark.range(10).selectExpr("cast(id as string) as Order_Id")
+    tasks = [order_history.by_order(rows, n * order_history.ROWS_A_TASK).rdd.getNumPartitions() for n in (0, 1, 500)]
+    assert tasks == [1, 1, 500]
