@@ -24,9 +24,8 @@ def bucketed_report(
 ) -> DataFrame:
     """The report read from a fact and a dimension that lie in buckets of the dimension's key.
 
-    That join reads matching buckets together.  The other dimensions are
-    joined before, smallest first; those under Spark's broadcast threshold
-    leave the fact's buckets in place.
+    That join reads matching buckets together and comes first, as the fact must
+    not be shuffled before.  The other dimensions follow, largest first.
     """
     key = model.dimension(dimension).key
     fact = store_buckets(star.fact, qualified(database, f"{model.fact_table}_by_{key.lower()}"), key, buckets)
