@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import bag, data_dir
-from starloom.plans import jobs
+from starloom.plans import jobs, key_discovery
 from starloom.sales import SALES
+from starloom.session import Scratch
 from starloom.streaming.stalled_uploads import StalledUploads, chunk_stream
 
 HOUR = dt.timedelta(hours=1)
@@ -104,6 +105,15 @@ def test_discovered_keys_equal_trying_every_set(spark, folder):
     assert bag(jobs.dimension_key_discovery(spark, data_dir(folder)).collect()) == bag(want)
 
 
+def test_sets_with_too_few_values_are_not_counted(spark, monkeypatch):
+    spec, counted, count = SALES.dimension("dim_customers"), [], key_discovery._exceptions
+    monkeypatch.setattr(key_discovery, "_exceptions", lambda *a: counted.extend(a[-1]) or count(*a))
+    lines = spark.range(60).selectExpr("id as Cust_Id", "concat('user', id) as User_Name", "if(id % 2 = 0, 'F', 'M') as Gender")
+    found = key_discovery.determining_sets(lines, spec, Scratch(spark, "test"))
+    assert {(on, of) for _, on, of, _ in found} == {(a, b) for a in ("Cust_Id", "User_Name") for b in ("Cust_Id", "User_Name", "Gender", None) if a != b}
+    assert counted and all(2 not in chosen for chosen, _ in counted)
+
+
 def test_no_lines_have_no_keys(spark):
     none = jobs.source_lines(spark, data_dir("sf0.001")).limit(0)
     assert jobs.key_discovery.key_discovery(none, SALES.dimensions, jobs.Scratch(spark, "test")).collect() == []
