@@ -1,13 +1,14 @@
 """Main text of web pages by wrappers inferred for each host.
 
-Pages of one host come from a few templates.  Some of its pages are aligned: a
-page is read as nested streams of block tags and texts, texts that differ at
-the same place become text slots, and tags that don't match become optional or
-repeated groups.  The result is a union-free regular expression over tags, the
-host's wrapper.  A text that stands at the same place of the wrapper on many
-different pages belongs to the template.
-
-Every page is then read once.  Its article or main elements hold the main text;
+Pages of one host come from a few templates.  All of its pages are aligned, in
+groups of a few: a page is read as nested streams of block tags and texts, texts
+that differ at the same place become text slots, and tags that don't match
+become optional or repeated groups.  The result is a union-free regular
+expression over tags, the group's wrapper.  It tells on how many pages a text
+stands at the same place; these numbers are added up over the host's groups, and
+a text that many different pages share belongs to the template.
+
+Every page is then read for its text.  Its article or main elements hold the main text;
 on a page without them it is what is left of the blocks once texts of the
 template and blocks of links are gone.  Parts that are named as menus, adverts,
 comments and the like are left out, but a name never removes everything: if
@@ -16,9 +17,11 @@ nothing or only less remains, the outermost part of such a name is entered.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -32,12 +35,15 @@ from pyspark.sql import functions as F
 from starloom.llm.text_arrays import text_slices
 from starloom.session import Scratch
 
-PAGES_A_HOST = 24
-"""Pages from which a host's wrapper is inferred, drawn from all of its pages."""
+PAGES_A_GROUP = 24
+"""Pages that are aligned to one wrapper, on average; every page of a host is in one of its groups."""
 
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 3 / 8
-"""A text belongs to the template if so many different pages, and this share of those drawn, have it at one place."""
+"""A text belongs to the template if so many different pages, and this share of the host's, have it at one place."""
+
+LONGEST_KEY = 40
+"""A longer text is compared by its digest, so that long articles needn't be moved."""
 
 NAMED_PARTS = 4
 """Nested parts with a name of boilerplate that are entered at most, from the outside."""
@@ -207,11 +213,11 @@ def _align(a: list[Node], b: list[Node]) -> list[Node]:
     return _fold(out)
 
 
-def infer_wrapper(pages: list[str]) -> Node:
+def infer_wrapper(pages: list[Node]) -> Node:
     """The union-free expression that all given pages follow."""
-    wrapper = to_wrapper(read_page(pages[0]))
+    wrapper = to_wrapper(pages[0])
     for i, page in enumerate(pages[1:], 1):
-        wrapper = _merge(wrapper, to_wrapper(read_page(page), 1 << i))
+        wrapper = _merge(wrapper, to_wrapper(page, 1 << i))
     return wrapper
 
 
@@ -228,29 +234,64 @@ def _tag(label: str) -> str:
     return label.partition(".")[0]
 
 
-def template_texts(pages: list[str]) -> set[tuple[str, str]]:
-    """Path and text of what the wrapper of some pages of a host shows to be template.
+def text_key(text: str) -> str:
+    """What a text is compared by: itself, or the digest of a long one."""
+    return text if len(text) <= LONGEST_KEY else hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
 
-    Equal pages count once, so a page that a host holds several times keeps its
-    text.  Articles aren't looked into: their texts are never template.
+
+def outline(page: str) -> str:
+    """Depth, label and text's key of everything on a page that can be template, as JSON.
+
+    Articles and boilerplate are named but not looked into: the texts of the
+    former are never template, those of the latter never main text.
     """
-    pages = sorted(set(pages))
-    least, found = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages)), set()
-    if len(pages) < least:
-        return found
+    found, rest = [], [(0, read_page(page))]
+    while rest:
+        depth, node = rest.pop()
+        found.append((depth, node.label) if node.children is not None else (depth, node.label, text_key(node.text)))
+        if node.children and _tag(node.label) not in (*ARTICLE_TAGS, *BOILERPLATE_TAGS):
+            rest += [(depth + 1, x) for x in reversed(node.children)]
+    return json.dumps(found)
+
+
+def read_outline(text: str) -> Node:
+    """The nested stream that an outline tells of."""
+    open_nodes: list[Node] = []
+    for depth, label, *words in json.loads(text):
+        node = Node(label, None, words[0]) if words else Node(label, [])
+        del open_nodes[depth:]
+        if open_nodes:
+            open_nodes[-1].children.append(node)
+        open_nodes.append(node)
+    return open_nodes[0]
+
+
+def shared_texts(outlines: list[str]) -> dict[tuple[str, str], int]:
+    """Path and key of the texts of different pages, with the number of pages that have them at one place of the wrapper."""
+    found: dict[tuple[str, str], int] = {}
 
     def walk(node: Node, path: str) -> None:
         here = f"{path}/{_tag(node.label)}" if node.label else path
-        if node.children is None:
-            found.update((here, text) for text, seen in node.seen.items() if seen.bit_count() >= least)
-        elif _tag(node.label) not in (*ARTICLE_TAGS, *BOILERPLATE_TAGS):
-            for x in node.children:
-                walk(x, here)
+        for text, seen in node.seen.items():
+            found[here, text] = max(found.get((here, text), 0), seen.bit_count())
+        for x in node.children or ():
+            walk(x, here)
 
-    walk(infer_wrapper(pages), "")
+    walk(infer_wrapper([read_outline(x) for x in outlines]), "")
     return found
 
 
+def template_texts(pages: list[str]) -> set[tuple[str, str]]:
+    """Path and key of what the wrapper of a few pages of a host shows to be template.
+
+    Equal pages count once, so a page that a host holds several times keeps its
+    text.
+    """
+    pages = sorted(set(pages))
+    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages))
+    return {x for x, n in shared_texts([outline(p) for p in pages]).items() if n >= least} if len(pages) >= least else set()
+
+
 def _blocks(node: Node, names: int, within: str | None = None) -> list[tuple[str, Node]]:
     """Path and text of the blocks outside boilerplate; if ``within`` is a tag, only those in such elements.
 
@@ -286,7 +327,7 @@ def main_text(page: str | None, template: frozenset[tuple[str, str]] | set[tuple
         return next(filter(None, ([n.text for _, n in _blocks(tree, names, tag)] for tag in ARTICLE_TAGS)), [])
 
     def other(names: int) -> list[str]:
-        return [n.text for path, n in _blocks(tree, names) if 2 * n.linked <= n.size and (path, n.text) not in template]
+        return [n.text for path, n in _blocks(tree, names) if 2 * n.linked <= n.size and (path, text_key(n.text)) not in template]
 
     for names in range(NAMED_PARTS):
         if found := article(names):
@@ -297,22 +338,36 @@ def main_text(page: str | None, template: frozenset[tuple[str, str]] | set[tuple
     return ""
 
 
-def host_templates(pages: DataFrame, pages_a_host: int = PAGES_A_HOST) -> DataFrame:
+def host_templates(pages: DataFrame, scratch: Scratch, pages_a_group: int = PAGES_A_GROUP) -> DataFrame:
     """host and its template's texts (``template``, as JSON), for hosts that have any.
 
-    ``pages`` has page_id, host and html.  The pages are drawn by hash, one for
-    each of ``pages_a_host`` parts of a host, before any of them is moved: a host
-    with a third of all pages sends as few as any other.
+    ``pages`` has host and html.  Every page counts, equal ones once.  Only
+    outlines are moved, and a host with a third of all pages is dealt to as many
+    more groups.
     """
-    part = F.pmod(F.xxhash64("page_id"), F.lit(pages_a_host))
-    drawn = pages.where("html is not null").groupBy("host", part.alias("part")).agg(F.min_by("page_id", F.xxhash64("page_id", F.lit("draw"))).alias("page_id"))
-    chosen = pages.where("html is not null").join(drawn.select("host", "page_id"), ["host", "page_id"]).select("host", "html")
 
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        found = sorted(template_texts(rows["html"].tolist()))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "template": [json.dumps(found)]}).head(len(found))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(2)):
+                found = pa.array([outline(x) for x in batch.column(2)[a:b].to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*(c[a:b] for c in batch.columns[:2]), found], names=["host", "page", "outline"])
+
+    read_pages = pages.where("html is not null").select("host", F.md5("html").alias("page"), "html").mapInArrow(read, "host string, page string, outline string")
+    different = scratch.materialize(read_pages.dropDuplicates(["host", "page"]), "outlines")
+    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    group = F.pmod(F.xxhash64("page"), F.ceil(F.col("pages") / pages_a_group))
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        # Aligning takes more calls for each level of nested tags than reading a page does.
+        sys.setrecursionlimit(max(10_000, sys.getrecursionlimit()))
+        found = shared_texts(sorted(rows["outline"]))
+        return pd.DataFrame({"host": rows["host"].iloc[0], "pages": rows["pages"].iloc[0], "path": [p for p, _ in found], "text": [t for _, t in found], "seen": list(found.values())})
 
-    return chosen.groupBy("host").applyInPandas(infer, "host string, template string")
+    dealt = different.join(sizes, "host").select("host", "pages", group.alias("group"), "outline").repartition("host", "group")
+    counted = dealt.groupBy("host", "group").applyInPandas(count, "host string, pages bigint, path string, text string, seen bigint")
+    least = F.greatest(F.lit(float(TEMPLATE_PAGES)), TEMPLATE_SHARE * F.col("pages"))
+    shared = counted.groupBy("host", "pages", "path", "text").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least)
+    return shared.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.array("path", "text")))).alias("template"))
 
 
 @lru_cache(maxsize=64)
@@ -328,7 +383,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html", host.alias("host"))
-    templates = Scratch(pages.sparkSession, "page-texts").materialize(host_templates(rows), "templates")
+    scratch = Scratch(pages.sparkSession, "page-texts")
+    templates = scratch.materialize(host_templates(rows, scratch), "templates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -126,3 +126,14 @@ def test_repeated_pages_keep_their_text_and_the_wrapper_tells_the_template(spark
     assert template == {("/page/html/body/div/h2", "Part"), ("/page/html/body/div/p", "All rights reserved")}
     assert html_text.main_text(different[0], template) == "Text 0"
     assert html_text.main_text(different[0]) == "Text 0\nPart\nAll rights reserved"
+
+
+def test_the_template_is_counted_on_all_pages_of_a_host(spark):
+    # Of 400 pages exactly the share that makes a template has the first note, one page less the second.
+    limit = int(400 * html_text.TEMPLATE_SHARE)
+    notes = [("A note in the margin that is longer than a text which is compared as it is", limit), ("Other note", limit - 1)]
+    texts = [f"<html><body><div><h1>Title {i}</h1>{''.join(f'<h3>{t}</h3>' for t, n in notes if i < n)}<p>Text {i}</p></div></body></html>" for i in range(400)]
+    found = {r.page_id: r.text for r in html_text.extract_text(pages(spark, [None, *texts, texts[0]])).collect() if r.page_id}
+    for i in range(400):
+        assert found[i + 1] == "\n".join([f"Title {i}", *["Other note"][: i < limit - 1], f"Text {i}"])
+    assert found[401] == found[1]
