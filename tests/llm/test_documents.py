@@ -324,6 +324,15 @@ def test_shuffled_words_score_lower(spark, monkeypatch):
     assert lower >= 0.9 * len(texts)
 
 
+def test_the_network_learns_from_every_position(spark, monkeypatch):
+    # Few examples are enough for this input, so that it counts as a large one.
+    monkeypatch.setattr(pseudo_likelihood, "LEAST_EXAMPLES", 100)
+    docs, scratch = table(spark, [*ODD, *(" ".join(sentence(i, 100)) for i in range(60))]), Scratch(spark, "test")
+    scored = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs, scratch))
+    learned = spark.read.parquet(f"{scratch.root}/*-examples").agg(F.sum("n")).first()[0]
+    assert learned == scored.agg(F.sum("n_tokens")).first()[0] > 5000
+
+
 def test_windows_hold_the_neighbours_within_a_text():
     words = {b"the": 300, b"cat": 301}
     rows, starts = pseudo_likelihood.windows(pa.array(["the cat, x", None, " ", "cat"]), words)
@@ -334,6 +343,14 @@ def test_windows_hold_the_neighbours_within_a_text():
     ]
 
 
+def test_stretches_hold_every_window_once(monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "CHUNK", 4)
+    texts = pa.array(["the cat, x", None, " ", "cat", "a, b, c, d, e."])
+    found = [pseudo_likelihood.stretch_windows(x) for x in pseudo_likelihood.stretches(texts, {b"the": 300, b"cat": 301})]
+    assert len(found) > 3
+    assert [r for x in found for r in x.tolist()] == pseudo_likelihood.windows(texts, {b"the": 300, b"cat": 301})[0].tolist()
+
+
 def test_scores_of_odd_and_no_texts(spark):
     none = table(spark, [])
     assert pseudo_likelihood.score(none, pseudo_likelihood.train(none, Scratch(spark, "test"))).count() == 0
