@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from starloom import session
 from starloom.operators.keys import number_rows
-from starloom.plans import checks, jobs
+from starloom.plans import checks, jobs, warehouse
 from starloom.session import Scratch
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -36,3 +37,21 @@ def test_numbering_sorts_by_range_and_windows_only_partition_counts(spark):
     # The only single-partition exchange feeds the window over per-partition counts.
     assert plan.count("SinglePartition") <= 1
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
+
+
+def test_a_load_deals_lines_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "_STARS", {})
+    monkeypatch.setattr(session, "ROWS_A_TASK", 50)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before, plans, build_fact = spark.conf.get(setting, None), [], warehouse.build_fact
+
+    def noted(*args, **options):
+        fact = build_fact(*args, **options)
+        plans.append(physical(fact.repartition("Sales_ID")))
+        return fact
+
+    monkeypatch.setattr(warehouse, "build_fact", noted)
+    lines = jobs.star(spark, data_dir("sf0.001")).source.count()
+    assert len(plans) == 1
+    assert f", {-(-lines // 50)})" in plans[0]
+    assert spark.conf.get(setting, None) == before
