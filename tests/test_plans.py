@@ -55,3 +55,10 @@ def test_a_load_deals_lines_over_tasks_by_their_number(spark, monkeypatch):
     assert len(plans) == 1
     assert f", {-(-lines // 50)})" in plans[0]
     assert spark.conf.get(setting, None) == before
+
+
+def test_a_star_that_keeps_null_attributes_is_a_load_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "_STARS", {})
+    star = jobs.star(spark, data_dir("sf0.001"), null_safe=True)
+    assert spark.table(f"{star.database}.fact_sales").count() == star.source.count()
+    assert spark.table(f"{star.database}.report_sales").count() == star.source.count()
