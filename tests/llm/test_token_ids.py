@@ -52,3 +52,18 @@ def test_slices_hold_every_row_once():
     found = text_slices(texts, 10)
     assert found == [(0, 2), (2, 3), (3, 6)]
     assert np.concatenate([np.arange(*x) for x in found]).tolist() == list(range(6))
+
+
+def test_words_around_line_breaks_are_learned_once():
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]), 7)
+    words = [f"{a}{b}" for a in "abcdef" for b in "vwxyz"]
+    texts = [f"so {a}.\n{b}\n\n{a}" for a in words for b in words]
+    ids, starts = encoder.encode(pa.array(texts))
+    for i in range(0, len(texts), 97):
+        assert ids[starts[i] : starts[i + 1]].tolist() == [*encoder.tokenizer.encode(texts[i], add_special_tokens=False).ids, 7]
+    assert len(encoder.known) < 3 * len(words)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_line_breaks_next_to_other_white_space(name):
+    check(name, ["a\nb", "a\nb\nc.\n", "\na", "\n\na", "a\n\n", "a\n\n\nb", "a\n\tb", "a\t\nb", "a \nb", "a\n b", "a\r\nb c\r\n", "a\x85\nb", "a\n b", "a\n\n.b", "x\n's y\n't", "a\n"])
