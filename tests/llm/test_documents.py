@@ -293,6 +293,18 @@ def test_learned_scores_need_no_more_pieces_than_merging(spark):
     assert found <= sum(map(len, merged))
 
 
+def test_long_texts_are_decoded_in_slices(monkeypatch):
+    monkeypatch.setattr(piece_segments, "SLICE", 4000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, texts = piece_segments.Segmenter(path, piece_segments.first_scores(path)), [f"text {i} " * 100 for i in range(20)] + [""]
+    ids = [ways[0][1] for ways in pieces.segment(pa.array(texts))]
+    n = len(texts)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "rank": [1] * n, "score": [0.0] * n, "ids": pa.array(ids, pa.binary())})
+    found = list(piece_segments.decoded_slices(iter([batch]), pieces))
+    assert [t for part in found for t in part.column(4).to_pylist()] == texts
+    assert all(part.num_rows == 1 or sum(map(len, part.column(3).to_pylist())) <= 4000 for part in found)
+
+
 def test_segments_of_an_empty_table(spark):
     docs, path = table(spark, []), os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     scores = piece_segments.fit_scores(docs, path, Scratch(spark, "test"))
